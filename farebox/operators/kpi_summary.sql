@@ -1,0 +1,13 @@
+-- System-wide KPIs in one row over the denormalized trip fact.
+WITH tm AS @trip_master@
+SELECT count(DISTINCT user_id) AS total_users,
+       count(*) AS total_trips,
+       sum(fare_paid)::DECIMAL(18,2) AS total_revenue,
+       sum(fare_paid)::DOUBLE / nullif(count(*), 0) AS avg_fare,
+       count(DISTINCT route_name) AS active_routes,
+       count(DISTINCT transportation_mode) AS active_modes,
+       min(trip_date) AS data_start_date,
+       max(trip_date) AS data_end_date,
+       sum(distance_traveled)::DECIMAL(18,2) AS total_distance,
+       sum(distance_traveled)::DOUBLE / nullif(count(distance_traveled), 0) AS avg_distance
+FROM tm

@@ -1,0 +1,3 @@
+-- The trip fact with each rider's usage segment, no filters applied.
+WITH tm AS @trip_master@, seg AS @user_segmentation@
+SELECT tm.*, seg.user_segment FROM tm JOIN seg ON tm.user_id = seg.user_id
