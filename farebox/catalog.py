@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import reports, summaries
+from farebox.operators import journeys, reports, summaries, trends, trip_rows
 from farebox.sources.tables import read_tables
 
 
@@ -134,3 +134,120 @@ def trips_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def summaries_retention(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.summaries_retention(monthly_summary_build(spark, folder))
+
+
+# --- further analyses ------------------------------------------------------
+
+
+def approx_monthly_unique_riders(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.approx_monthly_unique_riders(_t(spark, folder).trips)
+
+
+def fare_percentiles_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trends.fare_percentiles_by_mode(t.trips, t.transit_routes, t.travel_modes)
+
+
+def mode_monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trends.mode_monthly_trends(t.trips, t.transit_routes, t.travel_modes)
+
+
+def trip_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.trip_status_summary(_t(spark, folder).trips)
+
+
+def late_trip_report(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.late_trip_report(_t(spark, folder).trips)
+
+
+def trip_date_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.trip_date_mismatch(_t(spark, folder).trips)
+
+
+def route_stop_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.route_stop_lists(_t(spark, folder).route_stops)
+
+
+def top_spenders_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.top_spenders_monthly(monthly_summary_build(spark, folder))
+
+
+def riders_without_trips(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trends.riders_without_trips(t.riders, t.trips)
+
+
+def mode_cost_per_mile(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trends.mode_cost_per_mile(t.trips, t.transit_routes, t.travel_modes)
+
+
+def route_duration_gap(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trends.route_duration_gap(t.trips, t.transit_routes)
+
+
+def route_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.route_hour_heatmap(_t(spark, folder).trips)
+
+
+def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trends.segment_distribution(reports.rider_segments(t.riders, t.trips, t.transit_routes))
+
+
+def top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trends.top_routes(t.trips, t.transit_routes, t.travel_modes)
+
+
+def payment_method_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.payment_method_trends(_t(spark, folder).trips)
+
+
+def rush_period_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.rush_period_summary(trip_master(spark, folder))
+
+
+def station_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trends.station_pair_flows(t.trips, t.transit_stations)
+
+
+def station_boardings(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trends.station_boardings(t.trips, t.transit_stations)
+
+
+def route_daily_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.route_daily_trips(_t(spark, folder).trips)
+
+
+def rider_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.rider_retention_cohorts(_t(spark, folder).trips)
+
+
+# --- trip rows and journeys ------------------------------------------------
+
+
+def trip_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_rows.trip_dedup(_t(spark, folder).trips)
+
+
+def trip_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_rows.trip_numbers(_t(spark, folder).trips)
+
+
+def trip_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_rows.trip_sample(_t(spark, folder).trips, n=1000, seed=42)
+
+
+def journey_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return journeys.journey_candidates(t.route_stops, t.transit_routes, t.travel_modes)
+
+
+def fare_quote(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return journeys.fare_quote(journeys.journey_legs(t.route_stops, t.transit_routes, t.travel_modes))

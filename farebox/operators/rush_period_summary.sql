@@ -1,0 +1,6 @@
+-- Trips, revenue, riders and distance by day type and rush period over the trip fact.
+WITH tm AS @trip_master@
+SELECT day_type, time_period, count(*) AS trips, sum(fare_paid)::DECIMAL(18,2) AS revenue,
+       sum(fare_paid)::DOUBLE / count(*) AS avg_fare, count(DISTINCT user_id) AS riders,
+       sum(distance_traveled)::DOUBLE / nullif(count(distance_traveled), 0) AS avg_distance
+FROM tm GROUP BY 1, 2
