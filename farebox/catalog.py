@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import journeys, reports, summaries, trends, trip_rows
+from farebox.operators import feed, journeys, quality, reports, summaries, trends, trip_rows
 from farebox.sources.tables import read_tables
 
 
@@ -251,3 +251,44 @@ def journey_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def fare_quote(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return journeys.fare_quote(journeys.journey_legs(t.route_stops, t.transit_routes, t.travel_modes))
+
+
+# --- data quality and the inbound feed -------------------------------------
+
+
+def length_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.length_check(_t(spark, folder).as_dict())
+
+
+def not_null_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.not_null_check(_t(spark, folder).as_dict())
+
+
+def domain_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.domain_check(_t(spark, folder).as_dict())
+
+
+def unique_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unique_check(_t(spark, folder).as_dict())
+
+
+def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.foreign_key_check(_t(spark, folder).as_dict())
+
+
+def feed_type_check(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_type_check(_t(spark, folder).trip_feed)
+
+
+def feed_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_violations(_t(spark, folder).as_dict())
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder).as_dict()
+    return feed.feed_quarantine(t["trip_feed"], feed.feed_violations(t))
+
+
+def feed_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder).as_dict()
+    return feed.feed_defaults(t["trip_feed"], feed.feed_violations(t))
