@@ -9,9 +9,14 @@ parameters directly.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import feed, journeys, quality, reports, summaries, trends, trip_rows
+from farebox.plans import ingest, maintenance
+from farebox.session import work_dir
+from farebox.sources.store import TripStore
 from farebox.sources.tables import read_tables
 
 
@@ -292,3 +297,40 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def feed_defaults(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder).as_dict()
     return feed.feed_defaults(t["trip_feed"], feed.feed_violations(t))
+
+
+# --- store jobs ------------------------------------------------------------
+
+
+def _fresh_folder(spark: SparkSession, name: str) -> str:
+    return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _new_store(spark: SparkSession, folder: str) -> tuple[TripStore, object]:
+    t = _t(spark, folder)
+    store = maintenance.create_store(spark, _fresh_folder(spark, "store"), t.trips, t.transit_routes, t.travel_modes)
+    return store, t
+
+
+def trip_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    store, t = _new_store(spark, folder)
+    dims = {k: v for k, v in t.as_dict().items() if k not in ("trips", "trip_feed")}
+    return ingest.ingest_feed(store, t.trip_feed, dims)
+
+
+def trip_store_reload(spark: SparkSession, folder: str) -> DataFrame:
+    store, t = _new_store(spark, folder)
+    return maintenance.trip_store_reload(store, t.trips, t.transit_routes, t.travel_modes)
+
+
+def retention_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    store, _ = _new_store(spark, folder)
+    return maintenance.retention_cleanup(store)
+
+
+def publish_bi_views(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.publish_views(_t(spark, folder).as_dict(), path=_fresh_folder(spark, "extracts"))
+
+
+def trips_layout_write(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.trips_layout_write(_t(spark, folder).trips, _fresh_folder(spark, "trips-by-month"))

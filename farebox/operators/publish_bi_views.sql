@@ -1,0 +1,9 @@
+-- Row count of each published reporting view.
+SELECT 'v_monthly_user_spending' AS view_name, (SELECT count(*) FROM @monthly_user_spending@) AS row_count
+UNION ALL SELECT 'v_mode_comparison', (SELECT count(*) FROM @mode_comparison@)
+UNION ALL SELECT 'v_route_optimization', (SELECT count(*) FROM @route_optimization@)
+UNION ALL SELECT 'v_peak_usage_analysis', (SELECT count(*) FROM @peak_usage@)
+UNION ALL SELECT 'v_user_segmentation', (SELECT count(*) FROM @user_segmentation@)
+UNION ALL SELECT 'v_revenue_trends', (SELECT count(*) FROM @revenue_trends@)
+UNION ALL SELECT 'v_tableau_master_data', (SELECT count(*) FROM @trip_master@)
+UNION ALL SELECT 'v_tableau_kpi_summary', (SELECT count(*) FROM @kpi_summary@)
