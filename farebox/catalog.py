@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.operators import feed, journeys, quality, reports, summaries, trends, trip_rows
 from farebox.plans import ingest, maintenance
 from farebox.session import work_dir
+from farebox.sources import streams
 from farebox.sources.store import TripStore
+from farebox.streaming import feed as stream_feed
+from farebox.streaming import summaries as stream_summaries
 from farebox.sources.tables import read_tables
 
 
@@ -334,3 +337,45 @@ def publish_bi_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def trips_layout_write(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.trips_layout_write(_t(spark, folder).trips, _fresh_folder(spark, "trips-by-month"))
+
+
+# --- streaming -------------------------------------------------------------
+
+
+def _empty_store(spark: SparkSession) -> TripStore:
+    store = TripStore(spark, _fresh_folder(spark, "store"))
+    store.commit({}, {"job": "create"})
+    return store
+
+
+def rider_month_stream(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    store = _empty_store(spark)
+    stream = streams.table_stream(spark, folder, "trips", file_glob="trips.parquet")
+    q = stream_summaries.maintain_summaries(
+        stream, store, t.transit_routes, t.travel_modes, _fresh_folder(spark, "ckpt"), keep=["rider_months"]
+    )
+    q.awaitTermination()
+    return store.read("rider_months").select(
+        "user_id", "year", "month", "total_trips", "total_spent", "total_distance", "avg_trip_cost"
+    )
+
+
+def route_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    store = _empty_store(spark)
+    stream = streams.table_stream(spark, folder, "trips", file_glob="trips.parquet")
+    q = stream_summaries.maintain_summaries(
+        stream, store, t.transit_routes, t.travel_modes, _fresh_folder(spark, "ckpt"), keep=["routes"]
+    )
+    q.awaitTermination()
+    return store.read("route_state").select("route_id", "total_trips", "total_revenue")
+
+
+def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    store, t = _new_store(spark, folder)
+    dims = {k: v for k, v in t.as_dict().items() if k not in ("trips", "trip_feed")}
+    stream = streams.table_stream(spark, folder, "trip_feed", file_glob="trip_feed.parquet")
+    q = stream_feed.stream_feed(stream, store, dims, _fresh_folder(spark, "ckpt"))
+    q.awaitTermination()
+    return store.read("batches").select("batch_id", "accepted", "trips_written")

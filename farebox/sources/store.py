@@ -156,7 +156,7 @@ class TripStore:
         content = {
             "version": version,
             "tables": {**current["tables"], **{k: list(v) for k, v in tables.items()}},
-            "info": dict(info or {}),
+            "info": {**current.get("info", {}), **dict(info or {})},
         }
         final = self._Path(f"{self._versions_dir()}/v{version:08d}.json")
         temp = self._Path(f"{self._versions_dir()}/.v{version:08d}.{uuid.uuid4().hex}.tmp")
