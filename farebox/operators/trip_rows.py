@@ -39,16 +39,15 @@ def assign_dense_ids(
     order, because any monotone cut gives the same numbers."""
     n = df.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
-    key = F.col(order_col).cast("double")
     if buckets == 1:
-        cut = df.withColumn("_bucket", F.lit(0.0))
-    else:
-        probabilities = [i / buckets for i in range(1, buckets)]
-        splits = sorted(set(df.approxQuantile(order_col, probabilities, 0.25 / buckets)))
-        bucketizer = Bucketizer(
-            splits=[-math.inf, *[float(s) for s in splits], math.inf], inputCol="_key", outputCol="_bucket"
-        )
-        cut = bucketizer.transform(df.withColumn("_key", key)).drop("_key")
+        # at most rows_per_bucket rows: one ordered task is the cheapest plan
+        return df.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(order_col)) - 1).cast("bigint"))
+    probabilities = [i / buckets for i in range(1, buckets)]
+    splits = sorted(set(df.approxQuantile(order_col, probabilities, 0.25 / buckets)))
+    bucketizer = Bucketizer(
+        splits=[-math.inf, *[float(s) for s in splits], math.inf], inputCol="_key", outputCol="_bucket"
+    )
+    cut = bucketizer.transform(df.withColumn("_key", F.col(order_col).cast("double"))).drop("_key")
     sizes = cut.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = F.coalesce(
         F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
