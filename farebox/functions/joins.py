@@ -5,7 +5,13 @@
   cannot be skewed by a hot rider or route.
 * ``join_small`` broadcasts the small side of a join only after checking
   that it holds at most ``max_rows`` rows; beyond that the planner's
-  shuffle join (with adaptive skew splitting) is used instead.
+  shuffle join (with adaptive skew splitting) is used instead.  It is
+  meant for stored dimensions, whose check is a cheap scan.  A small side
+  that is itself computed (an aggregate, a filtered key list) is joined
+  plainly: adaptive execution measures it once materialized and
+  broadcasts it only if it is below
+  ``spark.sql.adaptive.autoBroadcastJoinThreshold``, so it is never
+  computed twice just to be measured.
 """
 
 from __future__ import annotations
@@ -26,7 +32,10 @@ def distinct_trips(trips: DataFrame, *columns: str) -> DataFrame:
 
     Rows sharing a trip_id are exact copies, so ``distinct`` over a
     projection that includes trip_id keeps exactly one row per trip.
-    """
+    Copies are collapsed by a map-side partial aggregate before the
+    shuffle, so even a trip with a huge number of copies reaches its
+    reducer as one row per task; the shuffle is keyed on the trip's row,
+    so no rider or route can skew it."""
     wanted = ["trip_id"] + [c for c in columns if c != "trip_id"]
     return trips.select(*wanted).distinct()
 

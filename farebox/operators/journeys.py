@@ -26,14 +26,9 @@ def journey_legs(route_stops: DataFrame, routes: DataFrame, modes: DataFrame) ->
     tariffs = known_route_tariffs(routes, modes)
     span = stops.groupBy("route_id").agg((F.max("stop_order") - F.min("stop_order")).cast("int").alias("stop_span"))
     per_route = join_small(span, tariffs, "route_id", "inner")
-    a = join_small(
-        stops.select(
-            "route_id", F.col("station_id").alias("start_station_id"), F.col("stop_order").alias("start_order")
-        ),
-        per_route,
-        "route_id",
-        "inner",
-    )
+    a = stops.select(
+        "route_id", F.col("station_id").alias("start_station_id"), F.col("stop_order").alias("start_order")
+    ).join(per_route, "route_id", "inner")
     b = stops.select("route_id", F.col("station_id").alias("end_station_id"), F.col("stop_order").alias("end_order"))
     pairs = a.join(b, "route_id").where(F.col("start_station_id") != F.col("end_station_id"))
     apart = F.abs(F.col("end_order") - F.col("start_order")).cast("int")

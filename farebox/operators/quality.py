@@ -105,7 +105,10 @@ def _duplicates(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
         not_null = not_null & F.col(k).isNotNull()
     keyed = df.where(not_null)
     dup_keys = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    rows = join_small(keyed, dup_keys, list(key), "left_semi")
+    if list(key) == row_key_columns(table):
+        rows = dup_keys  # the key is the row key: every copy reports the same row
+    else:
+        rows = keyed.join(dup_keys, list(key), "left_semi")
     return rows.select(
         F.lit(table).alias("table_name"),
         F.lit("unique").alias("rule"),
@@ -123,6 +126,17 @@ def feed_trip_key(feed: DataFrame) -> Column:
     )
 
 
+def stored_trip_ids(trips: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ids of ``wanted`` (column ``_id``) that are stored in ``trips``.
+
+    The store is only scanned: the wanted ids are broadcast into a
+    semi-join over its trip_id column when they are few, so the store is
+    never shuffled; otherwise both sides are shuffled on the id."""
+    ids = wanted.select("_id").distinct()
+    stored = trips.select(F.col("trip_id").alias("_id"))
+    return join_small(stored, ids, "_id", "left_semi").distinct()
+
+
 def feed_unique_violations(feed: DataFrame, trips: DataFrame) -> DataFrame:
     """Feed lines sharing a present trip_id with another line of the same
     batch, or whose trip_id (as an integer) is already stored in trips.
@@ -132,10 +146,9 @@ def feed_unique_violations(feed: DataFrame, trips: DataFrame) -> DataFrame:
     shared = (
         lines.groupBy("batch_id", "_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
     )
-    in_batch = join_small(lines, shared, ["batch_id", "_key"], "left_semi")
+    in_batch = lines.join(shared, ["batch_id", "_key"], "left_semi")
     typed = lines.where(feed_id_valid(F.col("trip_id"))).withColumn("_id", feed_id(F.col("trip_id")))
-    stored_ids = trips.select(F.col("trip_id").alias("_id")).distinct()
-    in_store = typed.join(stored_ids, "_id", "left_semi")
+    in_store = typed.join(stored_trip_ids(trips, typed.select("_id")), "_id", "left_semi")
     both = in_batch.select("batch_id", "line_no").unionByName(in_store.select("batch_id", "line_no"))
     return both.select(
         F.lit("trip_feed").alias("table_name"),
@@ -166,7 +179,7 @@ def feed_reference_violations(feed: DataFrame, parents: Mapping[str, DataFrame])
         refs = feed.where(feed_id_valid(F.col(column))).select(
             "batch_id", "line_no", feed_id(F.col(column)).alias("_ref")
         )
-        keys = parents[parent].select(F.col(pkey).alias("_ref")).distinct()
+        keys = parents[parent].select(F.col(pkey).alias("_ref"))
         missing = join_small(refs, keys, "_ref", "left_anti")
         parts.append(
             missing.select(
@@ -187,7 +200,7 @@ def foreign_key_check(tables: Mapping[str, DataFrame]) -> DataFrame:
         if table == "trip_feed":
             continue
         child = tables[table].where(F.col(column).isNotNull())
-        keys = tables[parent].select(F.col(pkey).alias(column)).distinct()
+        keys = tables[parent].select(F.col(pkey).alias(column))
         missing = join_small(child, keys, column, "left_anti")
         parts.append(
             missing.select(

@@ -399,7 +399,7 @@ def route_optimization(routes: DataFrame, modes: DataFrame, route_summary: DataF
     NULL measures and the lowest tier."""
     rm = route_modes(routes.select("route_id", "route_name", "mode_id", "distance_miles"), modes)
     summary = route_summary.select("route_id", "total_trips", "total_revenue", "avg_trips_per_day")
-    out = join_small(rm, summary, "route_id", "left")
+    out = rm.join(summary, "route_id", "left")
     return out.select(
         "route_id",
         "route_name",

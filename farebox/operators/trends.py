@@ -331,7 +331,7 @@ def rider_retention_cohorts(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_riders")
     )
     sizes = counts.where(F.col("months_since") == 0).select("cohort_month", F.col("active_riders").alias("cohort_size"))
-    out = join_small(counts, sizes, "cohort_month", "inner")
+    out = counts.join(sizes, "cohort_month", "inner")
     return out.select(
         "cohort_month",
         "months_since",

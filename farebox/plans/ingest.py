@@ -22,7 +22,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.joins import join_small
 from farebox.functions.text import feed_id
 from farebox.operators import feed as feed_ops
 from farebox.operators import summaries
@@ -81,7 +80,7 @@ def batch_decisions(feed: DataFrame, violations: DataFrame) -> DataFrame:
     shared_ids = (
         candidate_lines.groupBy("_tid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_tid")
     )
-    conflicts = join_small(candidate_lines, shared_ids, "_tid", "left_semi")
+    conflicts = candidate_lines.join(shared_ids, "_tid", "left_semi")
     contested = _resolve_conflicts(conflicts)
     accepted = (
         candidates.join(contested, "batch_id", "left")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.functions.joins import fits_broadcast
+from farebox.operators.quality import stored_trip_ids
 from farebox.operators import summaries
 from farebox.sources.store import TripStore
 
@@ -27,15 +27,11 @@ ROUTES = "routes"
 def unseen_trips(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct trips of ``batch`` whose trip_id is not yet stored.
 
-    The stored side is only scanned for the batch's ids: when the batch's
-    ids are small enough they are broadcast into a semi-join over the
-    stored trip ids, so the store is never shuffled."""
-    fresh = batch.distinct()
-    ids = fresh.select("trip_id").distinct()
-    if fits_broadcast(ids):
-        ids = F.broadcast(ids)
-    known = stored.select("trip_id").join(ids, "trip_id", "left_semi").distinct()
-    return fresh.join(known, "trip_id", "left_anti")
+    The stored side is only scanned for the batch's ids (see
+    ``stored_trip_ids``), so the store is never shuffled for a small batch."""
+    fresh = batch.distinct().withColumn("_id", F.col("trip_id"))
+    known = stored_trip_ids(stored, fresh.select("_id"))
+    return fresh.join(known, "_id", "left_anti").drop("_id")
 
 
 def merge_trip_batch(
