@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.text import feed_id
 from farebox.operators import feed as feed_ops
-from farebox.operators import summaries
+from farebox.plans.merge import append_and_merge
 from farebox.session import work_dir
 from farebox.sources.store import TripStore
 
@@ -141,21 +141,10 @@ def ingest_feed(
         "rules", F.coalesce(F.col("rules"), F.array().cast("array<string>"))
     )
 
-    written = {"trips": store.paths("trips") + [store.write("trips", new_trips)]}
-    appended = store.spark.read.schema(trips.schema).parquet(written["trips"][-1])
     routes, modes = dimensions["transit_routes"], dimensions["travel_modes"]
-    delta, delta_modes = summaries.rider_month_deltas(appended, routes, modes)
-    months, month_modes = summaries.merge_rider_months(
-        store.read("rider_months"), store.read("rider_month_modes"), delta, delta_modes, now
-    )
-    route_state, route_hours = summaries.merge_route_totals(
-        store.read("route_state"), store.read("route_hours"), summaries.route_deltas(appended), now
-    )
-    written["rider_months"] = [store.write("rider_months", months)]
-    written["rider_month_modes"] = [store.write("rider_month_modes", month_modes)]
-    written["route_state"] = [store.write("route_state", route_state)]
-    written["route_hours"] = [store.write("route_hours", route_hours)]
-    written["quarantine"] = store.paths("quarantine") + [store.write("quarantine", quarantined)]
-    written["batches"] = store.paths("batches") + [store.write("batches", decisions)]
-    store.commit(written, {"job": "ingest"})
+    changes, _ = append_and_merge(store, new_trips, routes, modes, now=now)
+    tables = dict(changes.get("tables", {}))
+    tables["quarantine"] = store.paths("quarantine") + [store.write("quarantine", quarantined)]
+    tables["batches"] = store.paths("batches") + [store.write("batches", decisions)]
+    store.commit(tables, {"job": "ingest"}, month_updates=changes.get("month_updates"))
     return store.read("batches").select(*DECISION_COLUMNS)

@@ -14,19 +14,34 @@ from pyspark.sql import functions as F
 
 from farebox.functions.calendar import as_date, month_start
 from farebox.operators import reports, summaries
-from farebox.sources.store import TripStore
+from farebox.sources.schemas import TRIPS
+from farebox.sources.store import MONTHLY_TABLES, TripStore, month_key
 
 
 def summary_state(trips: DataFrame, routes: DataFrame, modes: DataFrame, now=None) -> dict[str, DataFrame]:
     """Rider-month and route summary state built from ``trips``."""
+    hours = summaries.route_hour_counts(trips)
     return {
         "rider_months": summaries.monthly_summary_build(trips, routes, modes, now),
         "rider_month_modes": summaries.rider_month_mode_counts(trips, routes, modes),
-        "route_hours": summaries.route_hour_counts(trips),
-        "route_state": summaries.route_state_from_hours(summaries.route_hour_counts(trips), now),
+        "route_hours": hours,
+        "route_state": summaries.route_state_from_hours(hours, now),
     }
 
 
+def _write_all(store: TripStore, trips: DataFrame, routes: DataFrame, modes: DataFrame, now) -> tuple[dict, DataFrame]:
+    """Write trips and freshly built summaries; returns the table entries
+    and the written trips as read back."""
+    trip_months = store.write_months("trips", trips)
+    stored = store.spark.read.schema(TRIPS).parquet(*[f for v in trip_months.values() for f in v]) if trip_months else (
+        store.read("trips")
+    )
+    written: dict = {"trips": trip_months}
+    for name, df in summary_state(stored, routes, modes, now).items():
+        written[name] = store.write_months(name, df) if name in MONTHLY_TABLES else [store.write(name, df)]
+    return written, stored
+
+
 def create_store(
     spark: SparkSession, root: str, trips: DataFrame, routes: DataFrame, modes: DataFrame, now=None
 ) -> TripStore:
@@ -34,10 +49,7 @@ def create_store(
     store = TripStore(spark, root)
     if store.exists():
         raise FileExistsError(f"a trip store already exists at {root}")
-    written = {"trips": [store.write("trips", trips)]}
-    stored = store.spark.read.schema(trips.schema).parquet(*written["trips"])
-    for name, df in summary_state(stored, routes, modes, now).items():
-        written[name] = [store.write(name, df)]
+    written, _ = _write_all(store, trips, routes, modes, now)
     store.commit(written, {"job": "create"})
     return store
 
@@ -47,11 +59,7 @@ def trip_store_reload(store: TripStore, trips: DataFrame, routes: DataFrame, mod
     extract and rebuild every summary from empty state.  Returns one row
     with ``trips_written``.  The previous store stays current until the
     single commit at the end."""
-    folder = store.write("trips", trips.distinct())
-    stored = store.spark.read.schema(trips.schema).parquet(folder)
-    written = {"trips": [folder]}
-    for name, df in summary_state(stored, routes, modes, now).items():
-        written[name] = [store.write(name, df)]
+    written, stored = _write_all(store, trips.distinct(), routes, modes, now)
     count = stored.count()
     store.commit(written, {"job": "reload", "trips_written": count})
     return store.spark.createDataFrame([(count,)], "trips_written bigint")
@@ -60,26 +68,33 @@ def trip_store_reload(store: TripStore, trips: DataFrame, routes: DataFrame, mod
 def retention_cleanup(store: TripStore, as_of: dt.date | str | None = None, months_to_keep: int = 12) -> DataFrame:
     """Remove trips dated before the retention cutoff and rider-month
     summaries of months before the cutoff month; route summaries are left
-    as they are.  Returns one row with ``rows_deleted``, the number of
+    as they are.  Months wholly before the cutoff are dropped from the
+    store without being rewritten; only the cutoff month's trips are read
+    and rewritten.  Returns one row with ``rows_deleted``, the number of
     distinct trips removed; a second run with the same cutoff removes
     nothing."""
-    trips = store.read("trips")
-    deleted = summaries.removed_trip_count(trips, as_of, months_to_keep).first()["rows_deleted"]
-    changes: dict[str, list[str]] = {}
-    if deleted:
-        changes["trips"] = [store.write("trips", summaries.trips_retention(trips, as_of, months_to_keep))]
-    months = store.read("rider_months")
     cut = summaries.retention_cutoff(as_of, months_to_keep)
-    index = F.col("year") * 12 + F.col("month")
-    expired = months.where(index < F.lit(cut.year * 12 + cut.month)).limit(1).count() > 0
-    if expired:
-        changes["rider_months"] = [store.write("rider_months", summaries.summaries_retention(months, as_of, months_to_keep))]
-        modes = store.read("rider_month_modes")
-        changes["rider_month_modes"] = [
-            store.write("rider_month_modes", modes.where(index >= F.lit(cut.year * 12 + cut.month)))
-        ]
-    if changes:
-        store.commit(changes, {"job": "retention", "cutoff": cut.isoformat(), "rows_deleted": deleted})
+    boundary = month_key(cut.year, cut.month)
+    expired = [k for k in store.month_keys("trips") if k < boundary]
+    before = F.col("trip_date") < F.lit(cut)
+    old = store.read_months("trips", expired + [boundary]).where(before)
+    deleted = old.select("trip_id").distinct().count()
+    updates: dict = {}
+    drops: dict = {"trips": list(expired)}
+    if store.read_months("trips", [boundary]).where(before).limit(1).count() > 0:
+        kept = store.write_months("trips", store.read_months("trips", [boundary]).where(~before))
+        if kept:
+            updates["trips"] = kept
+        else:
+            drops["trips"].append(boundary)
+    for name in ("rider_months", "rider_month_modes"):
+        drops[name] = [k for k in store.month_keys(name) if k < boundary]
+    if updates or any(drops.values()):
+        store.commit(
+            info={"job": "retention", "cutoff": cut.isoformat(), "rows_deleted": deleted},
+            month_updates=updates,
+            month_drops=drops,
+        )
     return store.spark.createDataFrame([(deleted,)], "rows_deleted bigint")
 
 

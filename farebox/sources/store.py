@@ -1,8 +1,9 @@
 """The trip store: trips and their maintained summaries in one folder.
 
-Each table is a list of Parquet folders.  A commit writes new folders
-first and then publishes a numbered manifest naming the folders of every
-table; readers use the highest manifest.  Until the manifest is written
+Each table is a list of Parquet folders; trips and the rider-month state
+keep one list per calendar month.  A commit writes new folders first and
+then publishes a numbered manifest naming the folders of every table;
+readers use the highest manifest.  Until the manifest is written
 nothing a job wrote is visible, so a job that fails part way leaves the
 previous store as it was, and several tables change together or not at
 all.  Files go through the Hadoop FileSystem of the session, so the store
@@ -16,6 +17,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.sources.schemas import TRIPS, USER_MONTHLY_SUMMARIES
@@ -86,8 +88,28 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Tables kept as one list of folders per calendar month ("YYYY-MM"), so a
+# job reads and rewrites only the months it touches and retention drops
+# whole months.  The expression gives a row's month key.
+MONTHLY_TABLES = {
+    "trips": lambda: F.coalesce(F.date_format(F.col("trip_date"), "yyyy-MM"), F.lit("none")),
+    "rider_months": lambda: F.format_string("%04d-%02d", F.col("year"), F.col("month")),
+    "rider_month_modes": lambda: F.format_string("%04d-%02d", F.col("year"), F.col("month")),
+}
+
+MONTH_COLUMN = "_month"
+
+
+def month_key(year: int, month: int) -> str:
+    return f"{year:04d}-{month:02d}"
+
+
 class TripStore:
-    """Versioned trip store rooted at ``root``."""
+    """Versioned trip store rooted at ``root``.
+
+    List tables (route state, batches, quarantine) are a list of folders.
+    Monthly tables (trips and rider-month state) map each month key to a
+    list of folders."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -123,39 +145,91 @@ class TripStore:
     def exists(self) -> bool:
         return bool(self.versions())
 
-    # -- tables -------------------------------------------------------------
-
-    def read(self, name: str) -> DataFrame:
-        """The committed content of table ``name`` (empty if it has none)."""
+    def _entry(self, name: str):
         m = self.manifest() or {"tables": {}}
-        paths = m["tables"].get(name, [])
-        reader = self.spark.read.schema(STORE_SCHEMAS[name])
-        if not paths:
+        default: dict | list = {} if name in MONTHLY_TABLES else []
+        return m["tables"].get(name, default)
+
+    # -- reading ------------------------------------------------------------
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], STORE_SCHEMAS[name])
-        return reader.parquet(*paths)
+        return self.spark.read.schema(STORE_SCHEMAS[name]).parquet(*folders)
 
     def paths(self, name: str) -> list[str]:
-        m = self.manifest() or {"tables": {}}
-        return list(m["tables"].get(name, []))
+        """Every folder of table ``name``."""
+        entry = self._entry(name)
+        if isinstance(entry, dict):
+            return [f for key in sorted(entry) for f in entry[key]]
+        return list(entry)
+
+    def month_keys(self, name: str) -> list[str]:
+        return sorted(self._entry(name))
+
+    def month_paths(self, name: str) -> dict[str, list[str]]:
+        return {k: list(v) for k, v in self._entry(name).items()}
+
+    def read(self, name: str) -> DataFrame:
+        """The committed content of table ``name`` (empty if it has none)."""
+        return self._read_folders(name, self.paths(name))
+
+    def read_months(self, name: str, keys) -> DataFrame:
+        """Only the given months of a monthly table; other months' files are not listed."""
+        entry = self._entry(name)
+        return self._read_folders(name, [f for k in sorted(set(keys)) for f in entry.get(k, [])])
+
+    # -- writing ------------------------------------------------------------
 
     def new_folder(self, name: str) -> str:
         """A fresh folder for new files of table ``name``; invisible until committed."""
         return f"{self.root}/data/{name}/{uuid.uuid4().hex}"
 
     def write(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` into a fresh folder of table ``name`` and return it."""
+        """Write ``df`` into a fresh folder of list table ``name`` and return it."""
         folder = self.new_folder(name)
         df.select(*STORE_SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(folder)
         return folder
 
-    def commit(self, tables: Mapping[str, list[str]], info: Mapping | None = None) -> int:
-        """Publish a new version in which each table in ``tables`` consists
-        of the given folders; other tables keep their folders."""
+    def write_months(self, name: str, df: DataFrame) -> dict[str, list[str]]:
+        """Write ``df`` into a fresh folder of monthly table ``name``, one
+        sub-folder per month, and return the sub-folder of each month."""
+        folder = self.new_folder(name)
+        keyed = df.select(*STORE_SCHEMAS[name].fieldNames(), MONTHLY_TABLES[name]().alias(MONTH_COLUMN))
+        keyed.write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(folder)
+        out: dict[str, list[str]] = {}
+        root = self._Path(folder)
+        if self._fs.exists(root):
+            for status in self._fs.listStatus(root):
+                child = status.getPath().getName()
+                if status.isDirectory() and child.startswith(MONTH_COLUMN + "="):
+                    out[child.split("=", 1)[1]] = [f"{folder}/{child}"]
+        return out
+
+    def commit(
+        self,
+        tables: Mapping[str, list[str] | dict[str, list[str]]] | None = None,
+        info: Mapping | None = None,
+        month_updates: Mapping[str, dict[str, list[str]]] | None = None,
+        month_drops: Mapping[str, list[str]] | None = None,
+    ) -> int:
+        """Publish a new version.  ``tables`` replaces whole tables;
+        ``month_updates`` replaces the listed months of monthly tables and
+        ``month_drops`` removes months.  Everything else is kept."""
         current = self.manifest() or {"version": 0, "tables": {}}
         version = int(current["version"]) + 1
+        content_tables = dict(current["tables"])
+        for name, value in (tables or {}).items():
+            content_tables[name] = value
+        for name, updates in (month_updates or {}).items():
+            merged = dict(content_tables.get(name, {}))
+            merged.update({k: list(v) for k, v in updates.items()})
+            content_tables[name] = merged
+        for name, keys in (month_drops or {}).items():
+            content_tables[name] = {k: v for k, v in content_tables.get(name, {}).items() if k not in set(keys)}
         content = {
             "version": version,
-            "tables": {**current["tables"], **{k: list(v) for k, v in tables.items()}},
+            "tables": content_tables,
             "info": {**current.get("info", {}), **dict(info or {})},
         }
         final = self._Path(f"{self._versions_dir()}/v{version:08d}.json")

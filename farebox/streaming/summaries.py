@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.operators.quality import stored_trip_ids
-from farebox.operators import summaries
-from farebox.sources.store import TripStore
+from farebox.plans.merge import ROUTES, RIDER_MONTHS, append_and_merge
+from farebox.sources.store import MONTHLY_TABLES, TripStore
 
-RIDER_MONTHS = "rider_months"
-ROUTES = "routes"
 
 
 def unseen_trips(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -44,29 +42,16 @@ def merge_trip_batch(
     info: dict | None = None,
 ) -> int:
     """Append the unseen trips of ``batch`` to the store and merge them into
-    the chosen summaries in one commit.  Returns the number of new trips."""
-    spark = store.spark
-    new = unseen_trips(batch, store.read("trips"))
-    folder = store.write("trips", new)
-    appended = spark.read.schema(store.read("trips").schema).parquet(folder)
-    count = appended.count()
+    the chosen summaries in one commit.  A copy of a trip has the same trip
+    date, so only the stored months the batch falls in are checked for
+    trips already seen.  Returns the number of new trips."""
+    key = MONTHLY_TABLES["trips"]()
+    months = [r[0] for r in batch.select(key.alias("k")).distinct().collect()]
+    new = unseen_trips(batch, store.read_months("trips", months))
+    changes, count = append_and_merge(store, new, routes, modes, keep, now)
     if count == 0:
         return 0
-    written = {"trips": store.paths("trips") + [folder]}
-    if RIDER_MONTHS in keep:
-        delta, delta_modes = summaries.rider_month_deltas(appended, routes, modes)
-        months, month_modes = summaries.merge_rider_months(
-            store.read("rider_months"), store.read("rider_month_modes"), delta, delta_modes, now
-        )
-        written["rider_months"] = [store.write("rider_months", months)]
-        written["rider_month_modes"] = [store.write("rider_month_modes", month_modes)]
-    if ROUTES in keep:
-        state, hours = summaries.merge_route_totals(
-            store.read("route_state"), store.read("route_hours"), summaries.route_deltas(appended), now
-        )
-        written["route_state"] = [store.write("route_state", state)]
-        written["route_hours"] = [store.write("route_hours", hours)]
-    store.commit(written, {"job": "stream", **(info or {})})
+    store.commit(changes.get("tables"), {"job": "stream", **(info or {})}, month_updates=changes.get("month_updates"))
     return count
 
 
