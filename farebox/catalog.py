@@ -236,6 +236,16 @@ def rider_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return trends.rider_retention_cohorts(_t(spark, folder).trips)
 
 
+def mode_share_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trends.mode_share_monthly(t.trips, t.transit_routes, t.travel_modes)
+
+
+def fare_quote_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return journeys.fare_quote_gaps(t.trips, t.route_stops, t.transit_routes, t.travel_modes)
+
+
 # --- trip rows and journeys ------------------------------------------------
 
 

@@ -12,7 +12,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.joins import join_small
+from farebox.functions.joins import distinct_trips, join_small
+from farebox.functions.measures import total
 from farebox.operators.trends import known_route_tariffs
 
 # Highest fare a journey can be quoted.
@@ -76,3 +77,38 @@ def fare_quote(journeys: DataFrame, cap: Decimal | str | float = DEFAULT_FARE_CA
     return parts.select(
         "route_id", "start_station_id", "end_station_id", quote.cast("decimal(6,2)").alias("fare_quote")
     )
+
+
+def fare_quote_gaps(
+    trips: DataFrame,
+    route_stops: DataFrame,
+    routes: DataFrame,
+    modes: DataFrame,
+    cap: Decimal | str | float = DEFAULT_FARE_CAP,
+) -> DataFrame:
+    """Fares paid against the quoted fare of the same journey, per route,
+    for revenue-protection review: trips whose start and end stations are
+    both stops of their route are matched to that journey's quote.  The
+    quote table is bounded by the network (k(k - 1) journeys per route of k
+    stops) and broadcast after a size check."""
+    quotes = fare_quote(journey_legs(route_stops, routes, modes), cap)
+    t = distinct_trips(trips, "route_id", "start_station_id", "end_station_id", "fare_paid")
+    matched = join_small(t, quotes, ["route_id", "start_station_id", "end_station_id"], "inner")
+    out = matched.groupBy("route_id").agg(
+        F.count(F.lit(1)).alias("quoted_trips"),
+        total("fare_paid").alias("fare_sum"),
+        total("fare_quote").alias("quote_sum"),
+        F.count(F.when(F.col("fare_paid") < F.col("fare_quote"), True)).alias("underpaid_trips"),
+        F.count(F.when(F.col("fare_paid") > F.col("fare_quote"), True)).alias("overpaid_trips"),
+    )
+    return out.select(
+        "route_id",
+        "quoted_trips",
+        "fare_sum",
+        "quote_sum",
+        "underpaid_trips",
+        "overpaid_trips",
+        ((F.col("quote_sum") - F.col("fare_sum")).cast("double") / F.col("quoted_trips").cast("double")).alias(
+            "avg_shortfall"
+        ),
+    )

@@ -346,3 +346,16 @@ def known_route_tariffs(routes: DataFrame, modes: DataFrame) -> DataFrame:
     return route_modes(routes.select("route_id", "mode_id", "distance_miles"), modes).select(
         "route_id", "base_fare", "fare_per_mile", "distance_miles"
     )
+
+
+def mode_share_monthly(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
+    """Each mode's share of the month's trips on known-mode routes, for
+    tracking shifts between modes over time."""
+    t = trips_with_mode(trips, routes, modes, "trip_date")
+    counts = t.groupBy(month_start(F.col("trip_date")).alias("month"), "mode_id", "mode_name").agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    month_total = F.sum("trips").over(Window.partitionBy("month"))
+    return counts.select(
+        "month", "mode_name", "trips", month_total.alias("month_trips"), (F.col("trips") / month_total).alias("share")
+    )

@@ -225,6 +225,20 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
 TRIP_DEFAULT_PAYMENT_METHOD = "card"
 TRIP_DEFAULT_STATUS = "completed"
 
+# Column defaults applied when an inserted row set lacks the column.  "today"
+# and "now" stand for the load's date and time; other values are literals.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "riders": {"registration_date": "today", "preferred_payment_method": "card", "status": "active"},
+    "transit_routes": {"status": "active"},
+    "trips": {
+        "trip_date": "today",
+        "start_time": "now",
+        "payment_method": TRIP_DEFAULT_PAYMENT_METHOD,
+        "trip_status": TRIP_DEFAULT_STATUS,
+        "created_at": "now",
+    },
+}
+
 
 def row_key_columns(table: str) -> list[str]:
     """Columns whose text identifies a row in check results."""

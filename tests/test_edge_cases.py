@@ -191,3 +191,17 @@ def test_station_boardings_same_station_trip(spark):
                                      "longitude decimal(11,8), address string, city string, state string, zip_code string")
     out = trends.station_boardings(spark.createDataFrame([tuple(row)], TRIPS), stations).collect()
     assert [(r.station_id, r.boardings, r.alightings, r.station_name) for r in out] == [(5, 1, 1, "Central")]
+
+
+def test_defaults_fill_only_absent_columns(spark):
+    from farebox.operators.defaults import apply_defaults
+
+    rows = spark.createDataFrame([(1, 2, 3, D("2.50"), None)], "trip_id bigint, user_id bigint, route_id bigint, "
+                                 "fare_paid decimal(6,2), payment_method string")
+    out = apply_defaults(rows, "trips", now="2024-11-15 08:30:00").collect()[0]
+    assert out.payment_method is None  # present and NULL stays NULL
+    assert out.trip_status == "completed"
+    assert out.trip_date == dt.date(2024, 11, 15)
+    assert out.start_time == dt.datetime(2024, 11, 15, 8, 30) == out.created_at
+    assert out.end_time is None and out.distance_traveled is None
+    assert list(out.asDict()) == TRIPS.fieldNames()
