@@ -304,7 +304,7 @@ def feed_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder).as_dict()
-    return feed.feed_quarantine(t["trip_feed"], feed.feed_violations(t))
+    return feed.write_quarantine(t["trip_feed"], feed.feed_violations(t), _fresh_folder(spark, "quarantine"))
 
 
 def feed_defaults(spark: SparkSession, folder: str) -> DataFrame:

@@ -137,3 +137,10 @@ def feed_defaults(feed: DataFrame, violations: DataFrame) -> DataFrame:
     """Valid feed lines (no violations) typed and defaulted."""
     valid = feed.join(violations.select(*LINE_KEY).distinct(), LINE_KEY, "left_anti")
     return typed_feed_lines(valid)
+
+
+def write_quarantine(feed: DataFrame, violations: DataFrame, path: str) -> DataFrame:
+    """Write the bad feed lines, as received and with their rules, to
+    ``path`` (a folder apart from the trip store) and return them as read back."""
+    feed_quarantine(feed, violations).write.mode("errorifexists").parquet(path)
+    return feed.sparkSession.read.parquet(path)

@@ -30,6 +30,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     return spark
 
 
+def scale_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Settings sized for a cluster reading ``input_bytes`` with
+    ``total_cores`` task slots.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes``
+    (at least two waves of tasks); adaptive execution then merges small
+    partitions and splits skewed ones.  Scans read files in splits of the
+    same size, and explicit broadcasts of stored dimensions are the only
+    planned broadcasts besides those adaptive execution proves small at
+    run time."""
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024**2),
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
