@@ -41,6 +41,8 @@ def _resolve_conflicts(conflicts: DataFrame) -> DataFrame:
     trip ids and accepted when every earlier batch sharing an id is
     rejected.  Returns (batch_id, accepted)."""
     spark = conflicts.sparkSession
+    if conflicts.limit(1).count() == 0:
+        return spark.createDataFrame([], "batch_id bigint, accepted boolean")
     work_dir(spark)
     status = conflicts.select("batch_id").distinct().withColumn("state", F.lit(None).cast("string")).checkpoint()
     earlier = Window.partitionBy("_tid").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,6 +69,12 @@ def _resolve_conflicts(conflicts: DataFrame) -> DataFrame:
 def batch_decisions(feed: DataFrame, violations: DataFrame) -> DataFrame:
     """One row per feed batch: lines, distinct bad lines, whether it is
     accepted and how many trips it writes."""
+    return _decide(feed, violations)[0]
+
+
+def _decide(feed: DataFrame, violations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Batch decisions, and the (batch_id, line_no) of lines whose trip id
+    repeats one of an earlier accepted batch."""
     lines = feed.select(*LINE_KEY, "source_file", feed_id(F.col("trip_id")).alias("_tid"))
     bad = violations.select(*LINE_KEY).distinct().withColumn("_bad", F.lit(True))
     flagged = lines.join(bad, LINE_KEY, "left").withColumn("_bad", F.coalesce(F.col("_bad"), F.lit(False)))
@@ -93,13 +101,14 @@ def batch_decisions(feed: DataFrame, violations: DataFrame) -> DataFrame:
     final = flagged.join(first_accepted, "_tid", "left").withColumn(
         "_bad", F.col("_bad") | F.coalesce(F.col("_first") < F.col("batch_id"), F.lit(False))
     )
+    repeats = final.where(F.coalesce(F.col("_first") < F.col("batch_id"), F.lit(False))).select(*LINE_KEY)
     bad_lines = final.groupBy("batch_id").agg(F.count_distinct(F.when(F.col("_bad"), F.col("line_no"))).alias("bad_lines"))
     out = (
         per_batch.join(bad_lines, "batch_id")
         .join(accepted.withColumn("accepted", F.lit(True)), "batch_id", "left")
         .withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
     )
-    return out.select(
+    decisions = out.select(
         "batch_id",
         "source_file",
         "lines",
@@ -107,6 +116,7 @@ def batch_decisions(feed: DataFrame, violations: DataFrame) -> DataFrame:
         "accepted",
         F.when(F.col("accepted"), F.col("lines")).otherwise(F.lit(0)).cast("bigint").alias("trips_written"),
     )
+    return decisions, repeats
 
 
 def ingest_feed(
@@ -130,11 +140,14 @@ def ingest_feed(
     trips = store.read("trips")
     tables = {**dimensions, "trip_feed": pending, "trips": trips}
     violations = feed_ops.feed_violations(tables).checkpoint()
-    decisions = batch_decisions(pending, violations).checkpoint()
+    decisions, repeats = _decide(pending, violations)
+    decisions = decisions.checkpoint()
     accepted_ids = decisions.where("accepted").select("batch_id")
     new_trips = feed_ops.typed_feed_lines(pending.join(accepted_ids, "batch_id", "left_semi")).drop(*LINE_KEY)
     rejected = pending.join(decisions.where(~F.col("accepted")).select("batch_id"), "batch_id", "left_semi")
-    rules = violations.groupBy(*LINE_KEY).agg(
+    # a line repeating an accepted trip id breaks the unique rule as well
+    repeated = repeats.select(*LINE_KEY, F.lit("unique").alias("rule"), F.lit("trip_id").alias("column_name"))
+    rules = violations.unionByName(repeated).groupBy(*LINE_KEY).agg(
         F.sort_array(F.collect_set(F.concat_ws(":", "rule", "column_name"))).alias("rules")
     )
     quarantined = rejected.join(rules, LINE_KEY, "left").withColumn(

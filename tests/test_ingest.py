@@ -77,3 +77,16 @@ def test_ingest_matches_sequential_model(spark, data_root, scale):
     # rejected batches are quarantined with their lines
     rejected = got.where(~F.col("accepted")).agg(F.sum("lines")).first()[0] or 0
     assert store.read("quarantine").count() == rejected
+
+
+def test_replayed_batch_lines_are_quarantined_as_repeats(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    t = read_tables(spark, folder)
+    root = os.path.join(work_dir(spark), "ingest-repeats")
+    store = maintenance.create_store(spark, root, t.trips, t.transit_routes, t.travel_modes)
+    dims = {k: v for k, v in t.as_dict().items() if k not in ("trips", "trip_feed")}
+    decisions = ingest.ingest_feed(store, t.trip_feed, dims)
+    quarantine = store.read("quarantine")
+    # every line counted bad in a rejected batch carries at least one rule
+    bad = decisions.where(~F.col("accepted")).agg(F.sum("bad_lines")).first()[0] or 0
+    assert quarantine.where(F.size("rules") > 0).count() == bad
