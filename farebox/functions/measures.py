@@ -40,8 +40,3 @@ def rounded_mean_or_zero(total_col: Column, count_col: Column) -> Column:
     """Stored average cost: rounded mean, and 0.00 when there are no trips."""
     return F.coalesce(rounded_mean(total_col, count_col), F.lit(0).cast("decimal(6,2)"))
 
-
-def min_by_rank(rank_key: Column, value: Column) -> Column:
-    """Aggregate picking ``value`` of the row with the smallest ``rank_key``
-    (ties broken by the smallest value), skipping rows where ``value`` is NULL."""
-    return F.min(F.when(value.isNotNull(), F.struct(rank_key.alias("k"), value.alias("v"))))

@@ -171,21 +171,33 @@ def unique_check(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def feed_reference_violations(feed: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Feed references to missing riders, routes or stations, checked on
-    trimmed values that parse as integers; omitted values pass."""
+    trimmed values that parse as integers; omitted values pass.  The feed
+    is read once: each line's references are exploded into
+    (column, parent, id) rows and checked with one anti-join per parent."""
+    refs = [(column, parent, pkey) for table, column, parent, pkey in FOREIGN_KEYS if table == "trip_feed"]
+    exploded = feed.select(
+        "batch_id",
+        "line_no",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(column).alias("column_name"), F.lit(parent).alias("parent"), feed_id(F.col(column)).alias("_ref"))
+                    for column, parent, _ in refs
+                ]
+            )
+        ).alias("r"),
+    ).select("batch_id", "line_no", "r.column_name", "r.parent", "r._ref")
+    exploded = exploded.where(F.col("_ref").isNotNull())
     parts = []
-    for table, column, parent, pkey in FOREIGN_KEYS:
-        if table != "trip_feed":
-            continue
-        refs = feed.where(feed_id_valid(F.col(column))).select(
-            "batch_id", "line_no", feed_id(F.col(column)).alias("_ref")
-        )
+    for parent, pkey in sorted({(parent, pkey) for _, parent, pkey in refs}):
         keys = parents[parent].select(F.col(pkey).alias("_ref"))
-        missing = join_small(refs, keys, "_ref", "left_anti")
+        mine = exploded.where(F.col("parent") == F.lit(parent))
+        missing = join_small(mine, keys, "_ref", "left_anti")
         parts.append(
             missing.select(
                 F.lit("trip_feed").alias("table_name"),
                 F.lit("foreign_key").alias("rule"),
-                F.lit(column).alias("column_name"),
+                "column_name",
                 row_key("trip_feed").alias("row_key"),
             )
         )
