@@ -220,6 +220,24 @@ def rider_month_deltas(batch: DataFrame, routes: DataFrame, modes: DataFrame) ->
     return totals, mode_counts
 
 
+def summaries_from_parts(totals: DataFrame, mode_counts: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
+    """Rider-month summary rows from rider-month totals and mode counts
+    (as ``rider_month_deltas`` returns them), stamped ``last_updated = now``."""
+    best = mode_counts.groupBy(*RIDER_MONTH_KEY).agg(
+        _best(F.col("trips"), F.col("mode_name")).getField("v").alias("most_used_mode")
+    )
+    out = totals.join(best, RIDER_MONTH_KEY, "left")
+    return out.select(
+        *RIDER_MONTH_KEY,
+        "total_trips",
+        "total_spent",
+        "total_distance",
+        rounded_mean_or_zero(F.col("total_spent"), F.col("total_trips")).alias("avg_trip_cost"),
+        "most_used_mode",
+        ts_lit(as_timestamp(now)).alias("last_updated"),
+    )
+
+
 def merge_rider_months(
     prior: DataFrame,
     prior_modes: DataFrame,
@@ -356,8 +374,9 @@ def monthly_summary_upsert(
     before = F.col("created_at") < ts_lit(cut)
     old = trips.where(before)
     new = trips.where(~F.coalesce(before, F.lit(False)))
-    prior = monthly_summary_build(old, routes, modes, cut)
-    prior_modes = rider_month_mode_counts(old, routes, modes)
+    # one pass over the old trips gives both the prior totals and their mode counts
+    prior_totals, prior_modes = rider_month_deltas(old, routes, modes)
+    prior = summaries_from_parts(prior_totals, prior_modes, cut)
     delta, delta_modes = rider_month_deltas(new, routes, modes)
     summaries, _ = merge_rider_months(prior, prior_modes, delta, delta_modes, now)
     return summaries
