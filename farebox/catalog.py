@@ -389,3 +389,8 @@ def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     q = stream_feed.stream_feed(stream, store, dims, _fresh_folder(spark, "ckpt"))
     q.awaitTermination()
     return store.read("batches").select("batch_id", "accepted", "trips_written")
+
+
+def transfer_hubs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trends.transfer_hubs(t.trips, t.transit_stations)

@@ -359,3 +359,36 @@ def mode_share_monthly(trips: DataFrame, routes: DataFrame, modes: DataFrame) ->
     return counts.select(
         "month", "mode_name", "trips", month_total.alias("month_trips"), (F.col("trips") / month_total).alias("share")
     )
+
+
+def transfer_hubs(trips: DataFrame, stations: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
+    """Stations where riders change routes: a transfer is a rider's next
+    trip on the same trip date that starts at the station where the
+    previous trip ended, on a different route, within ``max_gap_minutes``
+    after that trip's end (and not before it).  Trips are paired with their
+    successor inside each (rider, day), so one rider's whole history is
+    never gathered in one task.  One row per station with transfers."""
+    t = distinct_trips(trips, "user_id", "route_id", "start_station_id", "end_station_id", "trip_date", "start_time", "end_time")
+    day = Window.partitionBy("user_id", "trip_date").orderBy("start_time", "trip_id")
+    paired = t.select(
+        "user_id",
+        "route_id",
+        "end_station_id",
+        "end_time",
+        F.lead("route_id").over(day).alias("next_route_id"),
+        F.lead("start_station_id").over(day).alias("next_start_station_id"),
+        F.lead("start_time").over(day).alias("next_start_time"),
+    )
+    gap = F.timestamp_diff("SECOND", F.col("end_time"), F.col("next_start_time"))
+    transfers = paired.where(
+        (F.col("next_start_station_id") == F.col("end_station_id"))
+        & (F.col("next_route_id") != F.col("route_id"))
+        & gap.between(0, max_gap_minutes * 60)
+    )
+    out = transfers.groupBy(F.col("end_station_id").alias("station_id")).agg(
+        F.count(F.lit(1)).alias("transfers"),
+        F.count_distinct("user_id").alias("riders"),
+        F.count_distinct("route_id", "next_route_id").alias("route_pairs"),
+    )
+    out = join_small(out, stations.select("station_id", "station_name", "city"), "station_id", "left")
+    return out.select("station_id", "station_name", "city", "transfers", "riders", "route_pairs")

@@ -205,3 +205,27 @@ def test_defaults_fill_only_absent_columns(spark):
     assert out.start_time == dt.datetime(2024, 11, 15, 8, 30) == out.created_at
     assert out.end_time is None and out.distance_traveled is None
     assert list(out.asDict()) == TRIPS.fieldNames()
+
+
+def test_transfer_hubs_pairs_consecutive_trips_of_a_day(spark):
+    def leg(tid, user, route, start_st, end_st, start, minutes):
+        begin = dt.datetime.fromisoformat(start)
+        return (tid, user, route, start_st, end_st, begin.date(), begin, begin + dt.timedelta(minutes=minutes),
+                D("2.00"), "card", "completed", None, begin)
+
+    rows = [
+        leg(1, 1, 10, 100, 200, "2024-03-04 08:00:00", 20),  # ends 08:20 at 200
+        leg(2, 1, 11, 200, 300, "2024-03-04 09:20:00", 10),  # 60 minutes later, new route: transfer at 200
+        leg(3, 1, 11, 300, 400, "2024-03-04 09:40:00", 10),  # same route: not a transfer
+        leg(4, 2, 10, 100, 200, "2024-03-04 08:00:00", 20),
+        leg(5, 2, 12, 200, 300, "2024-03-04 09:21:00", 10),  # 61 minutes: too late
+        leg(6, 3, 10, 100, 200, "2024-03-04 23:30:00", 20),
+        leg(7, 3, 12, 200, 300, "2024-03-05 00:00:00", 10),  # next day: not paired
+        leg(8, 4, 10, 100, 200, "2024-03-04 08:00:00", 20),
+        leg(9, 4, 12, 250, 300, "2024-03-04 08:30:00", 10),  # other station
+    ]
+    stations = spark.createDataFrame([(200, "Hub", None, None, None, "Metro", None, None)],
+                                     "station_id bigint, station_name string, latitude decimal(10,8), "
+                                     "longitude decimal(11,8), address string, city string, state string, zip_code string")
+    out = trends.transfer_hubs(spark.createDataFrame(rows, TRIPS), stations).collect()
+    assert [(r.station_id, r.station_name, r.transfers, r.riders, r.route_pairs) for r in out] == [(200, "Hub", 1, 1, 1)]
