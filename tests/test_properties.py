@@ -54,3 +54,34 @@ def test_segments_cover_every_rider(spark, sf001):
     without = catalog.riders_without_trips(spark, sf001).count()
     zero = catalog.user_segmentation(spark, sf001).where("total_trips = 0").count()
     assert without == zero
+
+
+def test_dashboard_filters_narrow_the_trip_fact(spark, sf001):
+    from farebox.operators import reports
+
+    t = read_tables(spark, sf001)
+    master = reports.trip_master(t.trips, t.riders, t.transit_routes, t.travel_modes, t.transit_stations)
+    segments = reports.rider_segments(t.riders, t.trips, t.transit_routes)
+    everything = reports.trip_master_filter(master, segments)
+    picked = reports.trip_master_filter(
+        master, segments, date_from="2024-01-01", date_to="2024-06-30", modes=["Bus", "Subway"],
+        payment_methods=["card", "Card"], user_segments=["Heavy User", "Regular User"],
+    )
+    want = everything.where(
+        F.col("trip_date").between("2024-01-01", "2024-06-30")
+        & F.col("transportation_mode").isin("Bus", "Subway")
+        & F.col("payment_method").isin("card", "Card")
+        & F.col("user_segment").isin("Heavy User", "Regular User")
+    )
+    assert picked.count() == want.count() > 0
+    assert picked.exceptAll(want).count() == 0
+
+
+def test_published_views_answer_sql(spark, sf0001):
+    from farebox.plans import maintenance
+
+    counts = {r.view_name: r.row_count for r in maintenance.publish_views(read_tables(spark, sf0001).as_dict()).collect()}
+    assert len(counts) == 8
+    for name, n in counts.items():
+        assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == n
+    assert counts["v_tableau_kpi_summary"] == 1
