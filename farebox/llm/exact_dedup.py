@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.text import lower_ascii, shuffle_partitions
+from farebox.llm.text import lower_ascii, shuffle_partitions, stored
 
 FAN_IN = 16
 #: A second hash and the length confirm that equal digests come from equal texts.
@@ -45,13 +45,14 @@ def exact_duplicates(docs: DataFrame, keep: str = "largest") -> DataFrame:
     levels = 1
     while FAN_IN**levels < shuffle_partitions(docs.sparkSession):
         levels += 1
-    rows = docs.select("doc_id", text.alias("text")).select(
+    hashed = docs.select("doc_id", text.alias("text")).select(
         "doc_id",
         F.unhex(F.sha2("text", 256)).alias("digest"),
         F.xxhash64("text").alias("check"),
         F.length("text").alias("size"),
         F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0))), F.lit(FAN_IN**levels)).alias("run"),
     )
+    rows = stored(hashed)
     runs = [_merge(rows.select("run", *KEY, F.col("doc_id").alias("least"), F.col("doc_id").alias("most"), F.lit(1).alias("n")))]
     for _ in range(levels):
         above = runs[-1].withColumn("run", F.floor(F.col("run") / FAN_IN))
