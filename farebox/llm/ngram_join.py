@@ -2,8 +2,7 @@
 
 If two sets are similar enough they share one of their rarest few shingles, their prefixes.
 Documents with the same prefix and size form a group, and only groups whose prefixes meet are
-compared.  A first round compares every group with one other group for each shingle they share and
-joins what is similar into components.  A second round expands the groups and compares all pairs of
+compared.  A first round compares every group with the most typical group of each shingle and joins what is similar into components.  A second round expands the groups and compares all pairs of
 members that share a prefix shingle, could be similar by their sizes and places, and are not in one
 component yet.  So no link between components is missed, and a large group of near copies costs
 about one comparison for each member, not one for each pair.
@@ -185,13 +184,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     postings = prefixes.select("group", "n", "parts", F.posexplode("prefix").alias("place", "shingle"))
     parts = F.coalesce(F.get("parts", F.col("place")), F.lit(1))
     postings = postings.select("group", "n", "place", "shingle", F.pmod("group", parts).alias("part"), (parts > 1).alias("divided"))
-    own = Window.partitionBy("shingle", "part")
-    shared = postings.withColumns({"n_groups": F.count("*").over(own), "head": F.min("group").over(own)})
-    shared = stored(shared.where("n_groups > 1 or divided").drop("n_groups"))
-
-    heads = shared.where("divided").select("shingle", F.col("head").alias("group")).distinct()
-    first = heads.groupBy("shingle").agg(F.min("group").alias("head"))
-    meetings = shared.select("group", "head").union(heads.join(first, "shingle").select("group", "head")).where("group != head").distinct()
+    postings = postings.withColumn("n_groups", F.count("*").over(Window.partitionBy("shingle", "part")))
+    shared = stored(postings.where("n_groups > 1 or divided").select("group", "n", "shingle", "place"))
+
+    # Of the groups that share a shingle, the one with the fewest shingles of its own is nearest to all others.
+    length = F.col("n") + 1 + F.floor(-PERCENT * F.col("n") / 100)
+    typical = shared.groupBy("group", "n").agg(F.count("*").alias("met")).select("group", (F.col("met") - length).alias("rank"))
+    heads = shared.join(typical, "group").groupBy("shingle").agg(F.max(F.struct("rank", "group"))["group"].alias("head"))
+    meetings = shared.join(heads, "shingle").where("group != head").select("group", "head").distinct()
     leaders = groups.select(F.col("group").alias("head"), F.col("leader").alias("b"))
     between = meetings.join(groups.select("group", F.col("leader").alias("a")), "group").join(leaders, "head").select("a", "b")
     within = members.join(groups.where("n_members > 1"), "group").where("same != leader").select(F.col("same").alias("a"), F.col("leader").alias("b"))
