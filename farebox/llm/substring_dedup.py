@@ -109,7 +109,8 @@ def _open_windows(marked: DataFrame, window: int) -> DataFrame:
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["key", "place", "window", "check"])
 
-    return marked.select("key", "marks", "text").mapInArrow(find, "key long, place long, window long, check long")
+    # doc_id comes along so that all joins with the texts read one and the same shuffle.
+    return marked.select("key", "doc_id", "marks", "text").mapInArrow(find, "key long, place long, window long, check long")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
