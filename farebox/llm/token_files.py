@@ -101,7 +101,21 @@ def _encoder(tokenizer: str) -> tuple[ChunkIds, int]:
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(tokenizer)
-    return ChunkIds(lambda chunks: [e.ids for e in library.encode_batch_fast(chunks, add_special_tokens=False)], CUTS), library.get_vocab_size()
+    model = library.model
+
+    def plain(word: str) -> list[int]:
+        return [token.id for token in model.tokenize(word.lower())]
+
+    # A word of ASCII letters is lower-cased and goes whole to the merge rules, if the tokenizer works that way.
+    direct = all(plain(w) == library.encode(w, add_special_tokens=False).ids for w in ("Words", "TOKENIZER", "x"))
+
+    def encode(chunks: list[str]) -> list[list[int]]:
+        words = [chunk.strip(" \n") for chunk in chunks]
+        ids = [plain(w) if direct and w.isascii() and w.isalpha() else None for w in words]
+        rest = iter(library.encode_batch_fast([w for w, own in zip(words, ids) if own is None], add_special_tokens=False))
+        return [next(rest).ids if own is None else own for own in ids]
+
+    return ChunkIds(encode, CUTS), library.get_vocab_size()
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
