@@ -9,6 +9,7 @@ parameters directly.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,7 +138,10 @@ def peak_usage_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trips_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.trips_retention(_t(spark, folder).trips)
+    """Trips within the retention period; logs how many distinct trips fall out."""
+    trips = _t(spark, folder).trips
+    logging.getLogger(__name__).info("trips removed: %d", summaries.removed_trip_count(trips).first()["rows_deleted"])
+    return summaries.trips_retention(trips)
 
 
 def summaries_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,7 +365,7 @@ def _empty_store(spark: SparkSession) -> TripStore:
 def rider_month_stream(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     store = _empty_store(spark)
-    stream = streams.table_stream(spark, folder, "trips", file_glob="trips.parquet")
+    stream = streams.stored_table_stream(spark, folder, "trips")
     q = stream_summaries.maintain_summaries(
         stream, store, t.transit_routes, t.travel_modes, _fresh_folder(spark, "ckpt"), keep=["rider_months"]
     )
@@ -374,7 +378,7 @@ def rider_month_stream(spark: SparkSession, folder: str) -> DataFrame:
 def route_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     store = _empty_store(spark)
-    stream = streams.table_stream(spark, folder, "trips", file_glob="trips.parquet")
+    stream = streams.stored_table_stream(spark, folder, "trips")
     q = stream_summaries.maintain_summaries(
         stream, store, t.transit_routes, t.travel_modes, _fresh_folder(spark, "ckpt"), keep=["routes"]
     )
@@ -385,7 +389,8 @@ def route_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
 def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     store, t = _new_store(spark, folder)
     dims = {k: v for k, v in t.as_dict().items() if k not in ("trips", "trip_feed")}
-    stream = streams.table_stream(spark, folder, "trip_feed", file_glob="trip_feed.parquet")
+    # All files at once: the lines of a batch may lie in several of them.
+    stream = streams.stored_table_stream(spark, folder, "trip_feed", max_files=None)
     q = stream_feed.stream_feed(stream, store, dims, _fresh_folder(spark, "ckpt"))
     q.awaitTermination()
     return store.read("batches").select("batch_id", "accepted", "trips_written")

@@ -3,15 +3,8 @@
 * ``distinct_trips`` collapses repeated trip rows (copies are exact) on a
   narrow projection, so the one shuffle it costs is keyed on the trip and
   cannot be skewed by a hot rider or route.
-* ``join_small`` broadcasts the small side of a join only after checking
-  that it holds at most ``max_rows`` rows; beyond that the planner's
-  shuffle join (with adaptive skew splitting) is used instead.  It is
-  meant for stored dimensions, whose check is a cheap scan.  A small side
-  that is itself computed (an aggregate, a filtered key list) is joined
-  plainly: adaptive execution measures it once materialized and
-  broadcasts it only if it is below
-  ``spark.sql.adaptive.autoBroadcastJoinThreshold``, so it is never
-  computed twice just to be measured.
+* ``join_small`` joins with a side that is expected to be small.  Spark
+  broadcasts it when its measured bytes allow and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -19,12 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count a dimension may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-_size_checks: dict[tuple[int, int], bool] = {}
 
 
 def distinct_trips(trips: DataFrame, *columns: str) -> DataFrame:
@@ -40,27 +27,6 @@ def distinct_trips(trips: DataFrame, *columns: str) -> DataFrame:
     return trips.select(*wanted).distinct()
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows and its answer is
-    remembered for the same plan, so repeated joins with one dimension pay
-    for it once.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _size_checks:
-        _size_checks[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _size_checks[key]
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str] | object,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` when its size is proven small."""
-    if fits_broadcast(small, max_rows):
-        small = F.broadcast(small)
+def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str] | object, how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small`` and leave the choice of join to Spark."""
     return big.join(small, on, how)

@@ -49,7 +49,7 @@ def _tier(count_col, tiers, default):
 def route_modes(routes: DataFrame, modes: DataFrame) -> DataFrame:
     """Routes whose mode_id is a known mode, with the mode's name and tariff."""
     return routes.join(
-        F.broadcast(modes.select("mode_id", "mode_name", "base_fare", "fare_per_mile")),
+        modes.select("mode_id", "mode_name", "base_fare", "fare_per_mile"),
         "mode_id",
         "inner",
     )

@@ -199,7 +199,7 @@ def top_routes(trips: DataFrame, routes: DataFrame, modes: DataFrame, k: int = 1
     t = distinct_trips(trips, "route_id", "fare_paid")
     per_route = t.groupBy("route_id").agg(F.count(F.lit(1)).alias("total_trips"), total("fare_paid").alias("total_revenue"))
     named = routes.select("route_id", "route_name", "mode_id").join(
-        F.broadcast(modes.select("mode_id", "mode_name")), "mode_id", "left"
+        modes.select("mode_id", "mode_name"), "mode_id", "left"
     )
     ranked = join_small(per_route, named, "route_id", "inner").orderBy(F.desc("total_trips"), "route_id").limit(k)
     w = Window.orderBy(F.desc("total_trips"), "route_id")

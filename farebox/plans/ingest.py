@@ -119,6 +119,15 @@ def _decide(feed: DataFrame, violations: DataFrame) -> tuple[DataFrame, DataFram
     return decisions, repeats
 
 
+def _late_lines(store: TripStore, feed: DataFrame) -> DataFrame:
+    """Lines of decided batches that the store knows neither as a trip nor as a quarantined line."""
+    lines = feed.join(store.read("batches").select("batch_id"), "batch_id", "left_semi")
+    lines = lines.join(store.read("quarantine").select(*LINE_KEY), LINE_KEY, "left_anti")
+    trips = store.read("trips").select(F.col("trip_id").alias("_id"))
+    lines = lines.withColumn("_id", feed_id(F.col("trip_id"))).join(trips, "_id", "left_anti").drop("_id")
+    return lines.withColumn("rules", F.array(F.lit("late:batch_id")))
+
+
 def ingest_feed(
     store: TripStore,
     feed: DataFrame,
@@ -130,7 +139,15 @@ def ingest_feed(
     ``dimensions`` holds riders, transit_routes, transit_stations and
     travel_modes.  One commit publishes the appended trips, merged
     summaries, quarantined lines and batch decisions together.  Returns
-    the decisions of every batch the store has seen."""
+    the decisions of every batch the store has seen.
+
+    A batch is decided once.  Lines of it that arrive later are kept in the
+    quarantine under the rule ``late:batch_id``, so none is lost."""
+    store.begin()
+    late = _late_lines(store, feed)
+    if late.limit(1).count():
+        store.commit({"quarantine": store.paths("quarantine") + [store.write("quarantine", late)]}, {"job": "late lines"})
+        store.begin()
     done = store.read("batches").select("batch_id")
     pending = feed.join(done, "batch_id", "left_anti")
     if pending.limit(1).count() == 0:

@@ -59,6 +59,7 @@ def trip_store_reload(store: TripStore, trips: DataFrame, routes: DataFrame, mod
     extract and rebuild every summary from empty state.  Returns one row
     with ``trips_written``.  The previous store stays current until the
     single commit at the end."""
+    store.begin()
     written, stored = _write_all(store, trips.distinct(), routes, modes, now)
     count = stored.count()
     store.commit(written, {"job": "reload", "trips_written": count})
@@ -73,6 +74,7 @@ def retention_cleanup(store: TripStore, as_of: dt.date | str | None = None, mont
     and rewritten.  Returns one row with ``rows_deleted``, the number of
     distinct trips removed; a second run with the same cutoff removes
     nothing."""
+    store.begin()
     cut = summaries.retention_cutoff(as_of, months_to_keep)
     boundary = month_key(cut.year, cut.month)
     expired = [k for k in store.month_keys("trips") if k < boundary]
@@ -98,7 +100,7 @@ def retention_cleanup(store: TripStore, as_of: dt.date | str | None = None, mont
     return store.spark.createDataFrame([(deleted,)], "rows_deleted bigint")
 
 
-def trips_layout_write(trips: DataFrame, path: str, files_per_month_hint: int | None = None) -> DataFrame:
+def trips_layout_write(trips: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Write every trip row, copies included and unchanged, into ``path``
     split by trip month, ordered by rider and date inside each month.
 
@@ -107,10 +109,9 @@ def trips_layout_write(trips: DataFrame, path: str, files_per_month_hint: int |
     tasks and files whose Parquet statistics do not overlap.  Returns the
     rows per trip month read back from the written folder."""
     laid = trips.withColumn("trip_month", month_start(F.col("trip_date")))
-    parts = files_per_month_hint or max(1, trips.sparkSession.sparkContext.defaultParallelism)
-    ordered = laid.repartitionByRange(parts, "trip_month", "user_id", "trip_date").sortWithinPartitions(
-        "trip_month", "user_id", "trip_date"
-    )
+    order = ("trip_month", "user_id", "trip_date")
+    parts = [] if partitions is None else [partitions]  # otherwise Spark merges ranges by their measured size
+    ordered = laid.repartitionByRange(*parts, *order).sortWithinPartitions(*order)
     ordered.write.mode("errorifexists").partitionBy("trip_month").parquet(path)
     written = trips.sparkSession.read.parquet(path)
     return written.groupBy("trip_month").agg(F.count(F.lit(1)).alias("rows"))

@@ -114,6 +114,7 @@ class TripStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seen: int | None = None
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -134,8 +135,15 @@ class TripStore:
                 out.append(int(name[1:-5]))
         return sorted(out)
 
+    def begin(self) -> None:
+        """Start a job on the newest version; its commit fails if another one was published since."""
+        self._seen = None
+        self.manifest()
+
     def manifest(self) -> dict | None:
         versions = self.versions()
+        if self._seen is None:
+            self._seen = versions[-1] if versions else 0
         if not versions:
             return None
         path = f"{self._versions_dir()}/v{versions[-1]:08d}.json"
@@ -196,6 +204,8 @@ class TripStore:
         sub-folder per month, and return the sub-folder of each month."""
         folder = self.new_folder(name)
         keyed = df.select(*STORE_SCHEMAS[name].fieldNames(), MONTHLY_TABLES[name]().alias(MONTH_COLUMN))
+        # Rows of a month meet in as few tasks as their size allows, so files are few and of even size.
+        keyed = keyed.hint("rebalance", MONTH_COLUMN)
         keyed.write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(folder)
         out: dict[str, list[str]] = {}
         root = self._Path(folder)
@@ -215,8 +225,15 @@ class TripStore:
     ) -> int:
         """Publish a new version.  ``tables`` replaces whole tables;
         ``month_updates`` replaces the listed months of monthly tables and
-        ``month_drops`` removes months.  Everything else is kept."""
+        ``month_drops`` removes months.  Everything else is kept.
+
+        What a job wrote rests on what it read.  So the commit fails, and
+        the store stays as it is, if another version was published since
+        the job began or first read the store."""
         current = self.manifest() or {"version": 0, "tables": {}}
+        began, self._seen = self._seen, None
+        if int(current["version"]) != began:
+            raise RuntimeError(f"another job changed {self.root} since version {began}; run this one again")
         version = int(current["version"]) + 1
         content_tables = dict(current["tables"])
         for name, value in (tables or {}).items():

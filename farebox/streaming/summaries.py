@@ -45,6 +45,7 @@ def merge_trip_batch(
     the chosen summaries in one commit.  A copy of a trip has the same trip
     date, so only the stored months the batch falls in are checked for
     trips already seen.  Returns the number of new trips."""
+    store.begin()
     key = MONTHLY_TABLES["trips"]()
     months = [r[0] for r in batch.select(key.alias("k")).distinct().collect()]
     new = unseen_trips(batch, store.read_months("trips", months))
