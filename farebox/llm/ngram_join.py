@@ -10,6 +10,7 @@ about one comparison for each member, not one for each pair.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,14 +57,14 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         for _, sets in _sets(whole):
             counts += np.bincount(_slots(np.concatenate(sets)), minlength=len(counts))
-        parts = [part.astype(np.uint32).tobytes() for part in counts.reshape(SLICES, size)]
+        parts = [zlib.compress(part.astype(np.uint32).tobytes(), 1) for part in counts.reshape(SLICES, size)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], ["slice", "counts"])
 
     def add(whole: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in whole:
             for k, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
-                sums[k] = sums.get(k, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
+                sums[k] = sums.get(k, 0) + np.frombuffer(zlib.decompress(counts.as_py()), np.uint32).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["slice", "counts"])
 
     found = docs.select("text").mapInArrow(count, "slice int, counts binary").repartition("slice").mapInArrow(add, "slice int, counts binary")
