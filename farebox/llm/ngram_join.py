@@ -2,10 +2,11 @@
 
 If two sets are similar enough they share one of their rarest few shingles, their prefixes.
 Documents with the same prefix and size form a group, and only groups whose prefixes meet are
-compared.  A first round compares every group with the most typical group of each shingle and joins what is similar into components.  A second round expands the groups and compares all pairs of
-members that share a prefix shingle, could be similar by their sizes and places, and are not in one
-component yet.  So no link between components is missed, and a large group of near copies costs
-about one comparison for each member, not one for each pair.
+compared.  A first round compares every group with the most typical group of each shingle and
+joins what is similar into components.  A second round expands the groups and compares all pairs
+of members that share a prefix shingle, could be similar by their sizes and places, and are not in
+one component yet.  So no link between components is missed, and a large group of near copies
+costs about one comparison for each member, not one for each pair.
 """
 
 from __future__ import annotations
@@ -124,12 +125,13 @@ def _near(n: Column, m: Column) -> Column:
     return F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT
 
 
-def similar_pairs(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set hashes whose sets are similar enough; outlines rule out most before sets are compared."""
-    outlines = members.select("same", "n", "outline", "owner")
+def _sketch(side: str, source: str = "") -> list[Column]:
+    """What `similar_pairs` needs to know of one side of a pair: set hash, size, outline and a document that has the set."""
+    return [F.col(f"{source}same").alias(side), *(F.col(f"{source}{c}").alias(f"{c}_{side}") for c in ("n", "outline", "owner"))]
+
 
-    def sketch(side: str) -> DataFrame:
-        return outlines.select(F.col("same").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n", "outline", "owner")))
+def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set hashes whose sets are similar enough; outlines rule out most before sets are compared."""
 
     def possible(whole: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole:
@@ -138,9 +140,8 @@ def similar_pairs(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> Data
             held = [_differing_bits(x, y) * (100 + PERCENT) <= (n + m) * (100 - PERCENT) for n, m, x, y in rows]
             yield batch.select(["a", "b", "owner_a", "owner_b"]).filter(pa.array(held, pa.bool_()))
 
-    kind = members.schema["owner"].dataType.simpleString()
-    near = pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(_near(F.col("n_a"), F.col("n_b")))
-    left = stored(near.mapInArrow(possible, f"a long, b long, owner_a {kind}, owner_b {kind}"))
+    kind = pairs.schema["owner_a"].dataType.simpleString()
+    left = stored(pairs.where(_near(F.col("n_a"), F.col("n_b"))).mapInArrow(possible, f"a long, b long, owner_a {kind}, owner_b {kind}"))
     ids = left.select(F.explode(F.array("owner_a", "owner_b")).alias("owner")).select(F.xxhash64("owner").alias("id"))
     owners, wanted = presence(ids, "id"), presence(left.select(F.explode(F.array("a", "b")).alias("same")), "same")
 
@@ -177,11 +178,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(document_sets(docs))
     some = sets.where("n > 0")
     members = stored(some.groupBy("group", "same", "n").agg(F.min("doc_id").alias("owner"), F.first("outline").alias("outline")))
-    groups = members.groupBy("group").agg(F.min("same").alias("leader"), F.count("*").alias("n_members"))
+    leader = F.min_by(F.struct("same", "n", "outline", "owner"), "same")
+    groups = stored(members.groupBy("group").agg(leader.alias("leader"), F.min("owner").alias("doc_id"), F.count("*").alias("n_members")))
+    crowds = groups.where("n_members > 1")
 
     # One document of each group brings the prefix.
-    bearers = members.groupBy("group").agg(F.min("owner").alias("doc_id"))
-    prefixes = some.join(bearers, ["group", "doc_id"]).dropDuplicates(["group"])
+    prefixes = some.join(groups.select("group", "doc_id"), ["group", "doc_id"]).dropDuplicates(["group"])
     postings = prefixes.select("group", "n", "parts", F.posexplode("prefix").alias("place", "shingle"))
     parts = F.coalesce(F.get("parts", F.col("place")), F.lit(1))
     postings = postings.select("group", "n", "place", "shingle", F.pmod("group", parts).alias("part"), (parts > 1).alias("divided"))
@@ -190,18 +192,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Of the groups that share a shingle, the one with the fewest shingles of its own is nearest to all others.
     length = F.col("n") + 1 + F.floor(-PERCENT * F.col("n") / 100)
-    typical = shared.groupBy("group", "n").agg(F.count("*").alias("met")).select("group", (F.col("met") - length).alias("rank"))
-    heads = shared.join(typical, "group").groupBy("shingle").agg(F.max(F.struct("rank", "group"))["group"].alias("head"))
+    rank = F.count("*").over(Window.partitionBy("group")) - length
+    heads = shared.withColumn("rank", rank).groupBy("shingle").agg(F.max(F.struct("rank", "group"))["group"].alias("head"))
     meetings = shared.join(heads, "shingle").where("group != head").select("group", "head").distinct()
-    leaders = groups.select(F.col("group").alias("head"), F.col("leader").alias("b"))
-    between = meetings.join(groups.select("group", F.col("leader").alias("a")), "group").join(leaders, "head").select("a", "b")
-    within = members.join(groups.where("n_members > 1"), "group").where("same != leader").select(F.col("same").alias("a"), F.col("leader").alias("b"))
-    links = stored(similar_pairs(between.union(within), members, docs))
+    sides = groups.select("group", *_sketch("a", "leader.")), groups.select(F.col("group").alias("head"), *_sketch("b", "leader."))
+    between = meetings.join(sides[0], "group").join(sides[1], "head").drop("group", "head")
+    within = members.select("group", *_sketch("a")).join(crowds.select("group", *_sketch("b", "leader.")), "group").where("a != b").drop("group")
+    links = stored(similar_pairs(between.unionByName(within), docs))
 
     roots = components(links)
     placed = members.join(roots.withColumnRenamed("node", "same"), "same", "left").withColumn("root", F.coalesce("root", "same"))
     placed = stored(placed.select("group", "same", "n", "root"))
-    crowded = placed.join(groups.where("n_members > 1").select("group"), "group").select(F.col("group").alias("shingle"), F.lit(0).alias("place"), "same", "n", "root")
+    crowded = placed.join(crowds.select("group"), "group").select(F.col("group").alias("shingle"), F.lit(0).alias("place"), "same", "n", "root")
     expanded = shared.select("group", "shingle", "place").join(placed, "group").select("shingle", "place", "same", "n", "root").union(crowded)
     mixed = expanded.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("shingle")
     apart = stored(expanded.join(mixed, "shingle"))
@@ -209,7 +211,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     n, m = F.col("x.n"), F.col("y.n")
     reach = F.least(n - F.col("x.place"), m - F.col("y.place")) * (100 + PERCENT) >= (n + m) * PERCENT
     open_pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root")) & _near(n, m) & reach)
-    more = similar_pairs(open_pairs.select(F.col("x.same").alias("a"), F.col("y.same").alias("b")).distinct(), members, docs)
+    open_pairs = open_pairs.select(F.col("x.same").alias("a"), F.col("y.same").alias("b")).distinct()
+    more = similar_pairs(open_pairs.join(members.select(*_sketch("a")), "a").join(members.select(*_sketch("b")), "b"), docs)
 
     roots = components(links.union(more)).withColumnRenamed("node", "same")
     rooted = members.join(roots, "same", "left").select("same", F.coalesce("root", "same").alias("root"), "owner")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +25,15 @@ def lower_ascii(text: Column) -> Column:
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and keep it in the cluster's shared checkpoint folder.
+    """Compute a frame once and keep it as Parquet under the cluster's shared checkpoint folder.
 
-    Later reads survive lost executors and do not repeat the work before this point.
+    Later reads survive lost executors, do not repeat the work before this point and take only the
+    columns they need.  Spark knows the size of the files, so it joins small tables without a shuffle.
     """
-    work_dir(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    path = f"{work_dir(spark)}/stored-{uuid.uuid4().hex}"
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
