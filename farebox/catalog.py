@@ -54,12 +54,17 @@ def trip_master(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trip_master(t.trips, t.riders, t.transit_routes, t.travel_modes, t.transit_stations)
 
 
+def _kpi_trips(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.kpi_trips(t.trips, t.riders, t.transit_routes, t.travel_modes)
+
+
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.kpi_summary(trip_master(spark, folder))
+    return reports.kpi_summary(_kpi_trips(spark, folder))
 
 
 def approx_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_kpi_summary(trip_master(spark, folder))
+    return reports.approx_kpi_summary(_kpi_trips(spark, folder))
 
 
 def route_optimization(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +224,7 @@ def payment_method_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rush_period_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.rush_period_summary(trip_master(spark, folder))
+    return trends.rush_period_summary(_kpi_trips(spark, folder))
 
 
 def station_pair_flows(spark: SparkSession, folder: str) -> DataFrame:

@@ -269,6 +269,26 @@ def trip_master(
     )
 
 
+def kpi_trips(trips: DataFrame, riders: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
+    """The rows of ``trip_master`` with only the columns that KPIs and
+    rush-period reports need, so that fewer columns are shuffled and no
+    station is joined."""
+    t = distinct_trips(trips, "user_id", "route_id", "trip_date", "start_time", "fare_paid", "distance_traveled")
+    rm = route_modes(routes.select("route_id", "route_name", "mode_id"), modes).select(
+        "route_id", "route_name", F.col("mode_name").alias("transportation_mode")
+    )
+    return join_small(t, rm, "route_id").join(riders.select("user_id"), "user_id", "inner").select(
+        "user_id",
+        "route_name",
+        "transportation_mode",
+        "trip_date",
+        "fare_paid",
+        "distance_traveled",
+        day_type(weekday(F.col("trip_date"))).alias("day_type"),
+        time_period(F.hour("start_time").cast("int")).alias("time_period"),
+    )
+
+
 def _kpis(master: DataFrame, distinct_count) -> DataFrame:
     out = master.agg(
         distinct_count("user_id").alias("total_users"),
@@ -296,7 +316,7 @@ def _kpis(master: DataFrame, distinct_count) -> DataFrame:
 
 
 def kpi_summary(master: DataFrame) -> DataFrame:
-    """System-wide KPIs in one row over the rows of ``trip_master``; route
+    """System-wide KPIs in one row over the rows of ``trip_master`` or ``kpi_trips``; route
     names (not ids) are counted, so same-named routes count once."""
     return _kpis(master, F.count_distinct)
 

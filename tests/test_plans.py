@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from farebox import catalog
+from farebox.operators import reports, trends
 
 
 def plan(df, capsys) -> str:
@@ -57,3 +58,13 @@ def test_dense_numbers_are_computed_per_value_range(spark, sf0001, capsys):
     text = plan(assign_dense_ids(ids, "trip_id", "n", 1, rows_per_bucket=500), capsys)
     numbering = [line for line in text.splitlines() if "row_number()" in line]
     assert numbering and all("windowspecdefinition(_bucket" in line for line in numbering)
+
+
+def test_kpis_shuffle_few_columns_and_equal_those_of_the_trip_fact(spark, sf0001):
+    master = catalog.trip_master(spark, sf0001)
+    for lean, full in (
+        (catalog.kpi_summary(spark, sf0001), reports.kpi_summary(master)),
+        (catalog.rush_period_summary(spark, sf0001), trends.rush_period_summary(master)),
+    ):
+        assert sorted(lean.collect()) == sorted(full.collect())
+        assert "station_name" not in lean._jdf.queryExecution().optimizedPlan().toString()
