@@ -73,7 +73,9 @@ class ChunkIds:
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
         cuts = np.flatnonzero(self.last[data[:-1]] & self.next[data[1:]]) + 1
-        bounds = np.unique(np.concatenate([offsets, cuts]))
+        bound = np.zeros(len(data) + 1, bool)
+        bound[cuts] = bound[offsets] = True
+        bounds = np.flatnonzero(bound)
         found, counts, at = [], [], 0
         while at < len(bounds) - 1:
             last = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PIECE_BYTES)) - 1)

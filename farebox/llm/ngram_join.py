@@ -36,7 +36,8 @@ PART_DOCUMENTS = 100_000
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
     """Sorted distinct shingles; a shorter text is one shingle, and one without words has none."""
-    return np.unique(windows(words, min(WIDTH, len(words)))) if len(words) else words
+    found = np.sort(windows(words, min(WIDTH, len(words)))) if len(words) else words
+    return found[np.diff(found, prepend=~found[:1]) != 0]
 
 
 def _sets(whole: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
