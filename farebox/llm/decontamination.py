@@ -1,9 +1,9 @@
 """Benchmark decontamination that also catches questions with changed numbers, names and units.
 
 Texts are turned into templates: numbers, names and units become typed placeholders.  Windows of
-templates are joined by hash.  Where a window of a document meets one of a benchmark item, the
-values behind their placeholders are paired; a passage counts only if one value of the item always
-meets the same value of the document.
+words and of templates are joined by hash.  Where a window of a document meets one of a benchmark
+item, the values behind their placeholders are paired; a passage counts only if one value of the
+item always meets the same value of the document.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from farebox.llm.words import WordHasher, windows
 
 WIDTH = 5
 SHARE = 0.75
-#: Windows of placeholders alone would meet in every table of numbers.
+#: Templates of placeholders alone would meet in every table of numbers; windows with fewer plain words meet by their words only.
 LEAST_PLAIN = 3
 #: Common units of measure, money and time, as they stand in questions.
 UNITS = "mm cm m km in ft mi mg g kg t lb oz ml l s min h hour hours minute minutes second seconds day days week weeks month months year years mph kmh usd eur gbp dollars euros pounds cents percent meters miles inches feet grams liters"
@@ -31,16 +31,14 @@ _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (1, 2, 3))
 
 
 class Templates:
-    """Template windows of texts."""
+    """Templates of texts."""
 
     def __init__(self):
         self.hasher = WordHasher(_SEPARATORS, lower=True)
         (_, self.units, _, _), = self.hasher.texts(pa.array([UNITS]))
 
-    def windows(self, data: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Places and hashes of a text's windows, and for each word its value if it fills a placeholder, else 0."""
-        if len(words) < WIDTH:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    def fill(self, data: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A text's words with placeholders put in, and for each word its value if it fills a placeholder, else 0."""
         digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
         number = digits[ends] > digits[starts]
         # A capital says name only inside a sentence: after a small-letter word and one space.
@@ -48,67 +46,76 @@ class Templates:
         inside = np.concatenate([[False], (starts[1:] == ends[:-1] + 1) & (data[ends[:-1]] == 32)])
         name = (first >= 65) & (first <= 90) & (second >= 97) & inside
         unit = np.isin(words, self.units) & np.concatenate([[False], number[:-1]])
-        slot = number | name | unit
         template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, words)))
-        filled = np.concatenate([[0], np.cumsum(slot)])
-        enough = filled[WIDTH:] - filled[:-WIDTH] <= WIDTH - LEAST_PLAIN
-        at = np.flatnonzero(enough)
-        return at, windows(template, WIDTH)[at], np.where(slot, words, np.uint64(0))
+        return template, np.where(number | name | unit, words, np.uint64(0))
 
 
-def template_windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """Template windows of `texts` (key, text): key, place, window and values, the fillers by word or 0.
+def text_windows(texts: DataFrame, key: str, widths: list[int] | None = None, wanted: np.ndarray | None = None) -> DataFrame:
+    """Windows of `texts` (key, text): key, place, window, values, part and plain.
 
+    Every place has a window of its words and, if it has placeholders and at least `LEAST_PLAIN`
+    plain words, one of its template.  `values` are the fillers by word or 0.  `part` names what
+    stands at the place: the template if `plain`, which says that it has enough plain words, else the
+    words.  Windows have the given widths, by default `WIDTH` words or the whole of a shorter text.
     With `wanted`, a bitmap of hashes, windows surely not among them are left out.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
         for batch in batches:
-            rows, places, hashes, values = [], [], [], []
-            for row, found in enumerate(templates.hasher.texts(batch["text"])):
-                at, window, filler = templates.windows(*found)
-                if wanted is not None:
-                    held = maybe_held(wanted, window)
-                    at, window = at[held], window[held]
-                if len(at):
-                    rows.append(np.full(len(at), row))
-                    places.append(at)
-                    hashes.append(window)
-                    values.append(filler[at[:, None] + np.arange(WIDTH)])
-            if rows:
-                filler = np.concatenate(values)
-                lists = pa.ListArray.from_arrays(np.arange(0, filler.size + 1, WIDTH, dtype=np.int32), filler.ravel().view(np.int64))
+            found = []
+            for row, (data, words, starts, ends) in enumerate(templates.hasher.texts(batch["text"])):
+                if not len(words):
+                    continue
+                template, filler = templates.fill(data, words, starts, ends)
+                filled = np.concatenate([[0], np.cumsum(filler != 0)])
+                for width in [min(WIDTH, len(words))] if widths is None else widths:
+                    n_slots = filled[width:] - filled[:-width]
+                    plain = width - n_slots >= LEAST_PLAIN
+                    exact, typed = windows(words, width), windows(template, width)
+                    for hashes, at in ((exact, np.arange(len(exact))), (typed, np.flatnonzero(plain & (n_slots > 0)))):
+                        if wanted is not None:
+                            at = at[maybe_held(wanted, hashes[at])]
+                        if len(at):
+                            values = filler[at[:, None] + np.arange(width)]
+                            part = np.where(plain[at], typed[at], exact[at])
+                            found.append((np.full(len(at), row), at, hashes[at], values.ravel(), part, plain[at], np.full(len(at), width)))
+            if found:
+                rows, places, hashes, values, parts, plains, sizes = (np.concatenate(x) for x in zip(*found))
+                lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch[key].take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(places)), pa.array(np.concatenate(hashes).view(np.int64)), lists],
-                    [key, "place", "window", "values"],
+                    [batch[key].take(pa.array(rows)), pa.array(places), pa.array(hashes.view(np.int64)), lists, pa.array(parts.view(np.int64)), pa.array(plains)],
+                    [key, "place", "window", "values", "part", "plain"],
                 )
 
     kind = texts.schema[key].dataType.simpleString()
-    return texts.select(key, "text").mapInArrow(find, f"{key} {kind}, place long, window long, values array<long>")
+    return texts.select(key, "text").mapInArrow(find, f"{key} {kind}, place long, window long, values array<long>, part long, plain boolean")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) that it holds.
 
-    A document holds an item if at least `SHARE` of the item's template windows of `WIDTH` words
-    stand in it, with placeholders filled consistently.  Returns doc_id, item_id and share.  Null
-    and empty texts and items of fewer than `WIDTH` words are in no pair; nor are rows without an
-    id.  Repeated rows count once; other columns are ignored.
+    A document holds an item if at least `SHARE` of the item's windows stand in it, with placeholders
+    filled consistently: of all its windows, or of those with enough plain words to be found with
+    changed values.  A window has `WIDTH` words; an item of fewer words is one window.  Returns
+    doc_id, item_id and share, the greater of the two.  Texts without any letter or digit are in no
+    pair; nor are rows without an id.  Repeated rows count once; other columns are ignored.
     """
-    items = template_windows(benchmark.where("item_id is not null").dropDuplicates(["item_id", "text"]), "item_id")
+    items = text_windows(benchmark.where("item_id is not null").dropDuplicates(["item_id", "text"]), "item_id")
     items = items.withColumnsRenamed({"place": "item_place", "values": "item_values"})
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
-    found = template_windows(docs.where("doc_id is not null"), "doc_id", presence(items, "window"))
+    counts = [F.countDistinct("part").alias("n"), F.countDistinct(F.when(F.col("plain"), F.col("part"))).alias("n_plain")]
+    sizes = items.groupBy("item_id").agg(*counts).withColumnsRenamed({"n": "of", "n_plain": "of_plain"})
+    widths = [r["width"] for r in items.select(F.size("item_values").alias("width")).distinct().collect()]
+    found = text_windows(docs.where("doc_id is not null"), "doc_id", widths, presence(items, "window")).drop("part", "plain")
     fillers = F.filter(F.arrays_zip("item_values", "values"), lambda v: v["item_values"] != 0)
     passages = (
         found.join(items, "window")
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set(fillers))).alias("fillers"))
+        .agg(F.collect_set(F.struct("part", "plain")).alias("parts"), F.array_distinct(F.flatten(F.collect_set(fillers))).alias("fillers"))
         .where(F.size("fillers") == F.size(F.array_distinct("fillers.item_values")))
     )
-    held = passages.select("doc_id", "item_id", F.explode("windows").alias("window")).groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("n"))
-    share = F.col("n") / F.col("n_windows")
+    held = passages.select("doc_id", "item_id", F.inline("parts")).groupBy("doc_id", "item_id").agg(*counts)
+    share = F.greatest(F.col("n") / F.col("of"), F.try_divide("n_plain", "of_plain"))
     return held.join(sizes, "item_id").select("doc_id", "item_id", share.alias("share")).where(F.col("share") >= SHARE)
 
 

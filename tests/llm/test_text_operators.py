@@ -182,6 +182,23 @@ def test_leaks_with_changed_numbers(spark, docs, empty):
     assert decontamination.find_leaks(docs, items).count() == decontamination.find_leaks(empty, items).count() == 0
 
 
+def test_leaks_of_short_and_number_heavy_items(spark):
+    asks = ["Compute 12 + 7 * 3 - 4", "Who was Ada Lovelace?", "Add 3 kg 5 kg 8 kg 13 kg and 21 kg", "pi", "Name 7 rivers in Peru and Chile", "?!"]
+    items = spark.createDataFrame(list(enumerate(asks)), "item_id long, text string")
+    rows = [(k, f"they were told to {ask} and so on") for k, ask in enumerate(asks)] + [(9, "Compute 11 + 6 * 3 - 4 or 3 kg, 5 kg and 8 kg")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["share"] for r in decontamination.find_leaks(texts, items).collect()}
+    assert found == {(k, k): 1 for k in range(5)}
+    assert sorted(r["doc_id"] for r in decontamination.drop_leaks(texts, items).collect()) == [5, 9]
+
+
+def test_changed_numbers_are_found_beside_number_heavy_windows(spark):
+    ask = "add up the numbers {} {} {} {} {} {} {} {} and then tell us what is left"
+    items = spark.createDataFrame([(1, ask.format(*range(10, 18)))], "item_id long, text string")
+    texts = spark.createDataFrame([(1, ask.format(*range(30, 38)))], "doc_id long, text string")
+    assert [(r["doc_id"], r["share"]) for r in decontamination.find_leaks(texts, items).collect()] == [(1, 1)]
+
+
 def test_quality_on_held_out_labels(spark, data_root, docs, empty):
     texts, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     machine = quality_model.train(texts, labels)
