@@ -2,8 +2,9 @@
 
 Texts are turned into templates: numbers, names and units become typed placeholders.  Windows of
 words and of templates are joined by hash.  Where a window of a document meets one of a benchmark
-item, the values behind their placeholders are paired; a passage counts only if one value of the
-item always meets the same value of the document.
+item word for word, it counts.  Where only the templates meet, the values behind their placeholders
+are paired; such windows of a passage count only if one value of the item always meets the same
+value of the document.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def text_windows(texts: DataFrame, key: str, widths: list[int] | None = None, wa
     """Windows of `texts` (key, text): key, place, window, values, part and plain.
 
     Every place has a window of its words and, if it has placeholders and at least `LEAST_PLAIN`
-    plain words, one of its template.  `values` are the fillers by word or 0.  `part` names what
+    plain words, one of its template.  `values` are a template's fillers by word or 0; a window of
+    words has zeros only and place 0, as it counts wherever it stands.  `part` names what
     stands at the place: the template if `plain`, which says that it has enough plain words, else the
     words.  Windows have the given widths, by default `WIDTH` words or the whole of a shorter text.
     With `wanted`, a bitmap of hashes, windows surely not among them are left out.
@@ -69,22 +71,23 @@ def text_windows(texts: DataFrame, key: str, widths: list[int] | None = None, wa
                     continue
                 template, filler = templates.fill(data, words, starts, ends)
                 filled = np.concatenate([[0], np.cumsum(filler != 0)])
+                order, none = np.arange(len(words), dtype=np.uint64), np.zeros(len(words), np.uint64)
                 for width in [min(WIDTH, len(words))] if widths is None else widths:
                     n_slots = filled[width:] - filled[:-width]
                     plain = width - n_slots >= LEAST_PLAIN
                     exact, typed = windows(words, width), windows(template, width)
-                    for hashes, at in ((exact, np.arange(len(exact))), (typed, np.flatnonzero(plain & (n_slots > 0)))):
+                    for hashes, at, place, value in ((exact, np.arange(len(exact)), none, none), (typed, np.flatnonzero(plain & (n_slots > 0)), order, filler)):
                         if wanted is not None:
                             at = at[maybe_held(wanted, hashes[at])]
                         if len(at):
-                            values = filler[at[:, None] + np.arange(width)]
+                            values = value[at[:, None] + np.arange(width)]
                             part = np.where(plain[at], typed[at], exact[at])
-                            found.append((np.full(len(at), row), at, hashes[at], values.ravel(), part, plain[at], np.full(len(at), width)))
+                            found.append((np.full(len(at), row), place[at], hashes[at], values.ravel(), part, plain[at], np.full(len(at), width)))
             if found:
                 rows, places, hashes, values, parts, plains, sizes = (np.concatenate(x) for x in zip(*found))
                 lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch[key].take(pa.array(rows)), pa.array(places), pa.array(hashes.view(np.int64)), lists, pa.array(parts.view(np.int64)), pa.array(plains)],
+                    [batch[key].take(pa.array(rows)), pa.array(places.view(np.int64)), pa.array(hashes.view(np.int64)), lists, pa.array(parts.view(np.int64)), pa.array(plains)],
                     [key, "place", "window", "values", "part", "plain"],
                 )
 
@@ -95,22 +98,24 @@ def text_windows(texts: DataFrame, key: str, widths: list[int] | None = None, wa
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) that it holds.
 
-    A document holds an item if at least `SHARE` of the item's windows stand in it, with placeholders
-    filled consistently: of all its windows, or of those with enough plain words to be found with
-    changed values.  A window has `WIDTH` words; an item of fewer words is one window.  Returns
+    A document holds an item if at least `SHARE` of the item's windows stand in it, word for word or
+    with values changed consistently: of all its windows, or of those with enough plain words to be
+    found with changed values.  A window has `WIDTH` words; an item of fewer words is one window.  Returns
     doc_id, item_id and share, the greater of the two.  Texts without any letter or digit are in no
     pair; nor are rows without an id.  Repeated rows count once; other columns are ignored.
     """
     items = text_windows(benchmark.where("item_id is not null").dropDuplicates(["item_id", "text"]), "item_id")
-    items = items.withColumnsRenamed({"place": "item_place", "values": "item_values"})
+    items = items.distinct().withColumnsRenamed({"place": "item_place", "values": "item_values"})
     counts = [F.countDistinct("part").alias("n"), F.countDistinct(F.when(F.col("plain"), F.col("part"))).alias("n_plain")]
     sizes = items.groupBy("item_id").agg(*counts).withColumnsRenamed({"n": "of", "n_plain": "of_plain"})
     widths = [r["width"] for r in items.select(F.size("item_values").alias("width")).distinct().collect()]
     found = text_windows(docs.where("doc_id is not null"), "doc_id", widths, presence(items, "window")).drop("part", "plain")
     fillers = F.filter(F.arrays_zip("item_values", "values"), lambda v: v["item_values"] != 0)
+    # Windows with the same values as the item's have no shift, so they are apart from changed ones.
+    shift = F.when(F.col("values") != F.col("item_values"), F.col("place") - F.col("item_place"))
     passages = (
         found.join(items, "window")
-        .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+        .groupBy("doc_id", "item_id", shift.alias("shift"))
         .agg(F.collect_set(F.struct("part", "plain")).alias("parts"), F.array_distinct(F.flatten(F.collect_set(fillers))).alias("fillers"))
         .where(F.size("fillers") == F.size(F.array_distinct("fillers.item_values")))
     )

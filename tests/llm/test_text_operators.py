@@ -199,6 +199,13 @@ def test_changed_numbers_are_found_beside_number_heavy_windows(spark):
     assert [(r["doc_id"], r["share"]) for r in decontamination.find_leaks(texts, items).collect()] == [(1, 1)]
 
 
+def test_copies_with_one_inconsistent_value_are_found(spark):
+    ask = "a baker puts 40 rolls on each tray and sells {} of these rolls before noon so how many trays does the baker need for the rest of a long and busy day"
+    items = spark.createDataFrame([(1, ask.format(40))], "item_id long, text string")
+    texts = spark.createDataFrame([(1, ask.format(41)), (2, ask.format(41).replace("puts 40", "puts 39"))], "doc_id long, text string")
+    assert [r["doc_id"] for r in decontamination.find_leaks(texts, items).collect()] == [1]
+
+
 def test_quality_on_held_out_labels(spark, data_root, docs, empty):
     texts, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     machine = quality_model.train(texts, labels)
