@@ -26,6 +26,7 @@ from farebox.functions.text import feed_id
 from farebox.operators import feed as feed_ops
 from farebox.plans.merge import append_and_merge
 from farebox.session import work_dir
+from farebox.sources.schemas import FEED_TRIP_FIELDS
 from farebox.sources.store import TripStore
 
 LINE_KEY = ["batch_id", "line_no"]
@@ -119,13 +120,17 @@ def _decide(feed: DataFrame, violations: DataFrame) -> tuple[DataFrame, DataFram
     return decisions, repeats
 
 
+def _with_content(lines: DataFrame) -> DataFrame:
+    """Add a hash of the trip fields as they stand, so that a line is told from another one of its number."""
+    return lines.withColumn("content", F.xxhash64(F.to_json(F.struct(*FEED_TRIP_FIELDS))))
+
+
 def _late_lines(store: TripStore, feed: DataFrame) -> DataFrame:
-    """Lines of decided batches that the store knows neither as a trip nor as a quarantined line."""
-    lines = feed.join(store.read("batches").select("batch_id"), "batch_id", "left_semi")
-    lines = lines.join(store.read("quarantine").select(*LINE_KEY), LINE_KEY, "left_anti")
-    trips = store.read("trips").select(F.col("trip_id").alias("_id"))
-    lines = lines.withColumn("_id", feed_id(F.col("trip_id"))).join(trips, "_id", "left_anti").drop("_id")
-    return lines.withColumn("rules", F.array(F.lit("late:batch_id")))
+    """Lines of decided batches that were neither accepted with their batch nor quarantined."""
+    lines = _with_content(feed.join(store.read("batches").select("batch_id"), "batch_id", "left_semi"))
+    known = store.read("accepted_lines").unionByName(_with_content(store.read("quarantine")).select(*LINE_KEY, "content"))
+    same = [lines[c].eqNullSafe(known[c]) for c in (*LINE_KEY, "content")]
+    return lines.join(known, same, "left_anti").drop("content").withColumn("rules", F.array(F.lit("late:batch_id")))
 
 
 def ingest_feed(
@@ -160,7 +165,8 @@ def ingest_feed(
     decisions, repeats = _decide(pending, violations)
     decisions = decisions.checkpoint()
     accepted_ids = decisions.where("accepted").select("batch_id")
-    new_trips = feed_ops.typed_feed_lines(pending.join(accepted_ids, "batch_id", "left_semi")).drop(*LINE_KEY)
+    accepted = pending.join(accepted_ids, "batch_id", "left_semi")
+    new_trips = feed_ops.typed_feed_lines(accepted).drop(*LINE_KEY)
     rejected = pending.join(decisions.where(~F.col("accepted")).select("batch_id"), "batch_id", "left_semi")
     # a line repeating an accepted trip id breaks the unique rule as well
     repeated = repeats.select(*LINE_KEY, F.lit("unique").alias("rule"), F.lit("trip_id").alias("column_name"))
@@ -175,6 +181,7 @@ def ingest_feed(
     changes, _ = append_and_merge(store, new_trips, routes, modes, now=now)
     tables = dict(changes.get("tables", {}))
     tables["quarantine"] = store.paths("quarantine") + [store.write("quarantine", quarantined)]
+    tables["accepted_lines"] = store.paths("accepted_lines") + [store.write("accepted_lines", _with_content(accepted))]
     tables["batches"] = store.paths("batches") + [store.write("batches", decisions)]
     store.commit(tables, {"job": "ingest"}, month_updates=changes.get("month_updates"))
     return store.read("batches").select(*DECISION_COLUMNS)

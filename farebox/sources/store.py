@@ -77,6 +77,15 @@ QUARANTINE = T.StructType(
     + [T.StructField(f, T.StringType()) for f in TRIPS.fieldNames() if f != "created_at"]
 )
 
+# Lines of accepted batches; ``content`` is a hash of the line's trip fields.
+ACCEPTED_LINES = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("content", T.LongType()),
+    ]
+)
+
 STORE_SCHEMAS: dict[str, T.StructType] = {
     "trips": TRIPS,
     "rider_months": USER_MONTHLY_SUMMARIES,
@@ -85,6 +94,7 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
     "route_hours": ROUTE_HOURS,
     "batches": BATCHES,
     "quarantine": QUARANTINE,
+    "accepted_lines": ACCEPTED_LINES,
 }
 
 
@@ -107,7 +117,7 @@ def month_key(year: int, month: int) -> str:
 class TripStore:
     """Versioned trip store rooted at ``root``.
 
-    List tables (route state, batches, quarantine) are a list of folders.
+    List tables (route state, batches, quarantine, accepted lines) are a list of folders.
     Monthly tables (trips and rider-month state) map each month key to a
     list of folders."""
 

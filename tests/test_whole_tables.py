@@ -48,6 +48,20 @@ def test_late_lines_are_quarantined(spark, sf0001):
     assert store.read("trips").count() - before + store.read("quarantine").count() == lines.count()
 
 
+def test_late_lines_with_a_known_trip_id_or_line_number_are_quarantined(spark, sf0001):
+    store, t = catalog._new_store(spark, sf0001)
+    dimensions = {k: v for k, v in t.as_dict().items() if k not in ("trips", "trip_feed")}
+    accepted = ingest.ingest_feed(store, t.trip_feed, dimensions).where("accepted").first()["batch_id"]
+    line = t.trip_feed.where(F.col("batch_id") == accepted).orderBy("line_no").limit(1)
+    stored = str(t.trips.first()["trip_id"])
+    # made up for the test: a further line that reuses a stored trip's id, and another line of a known number
+    late = line.withColumns({"line_no": F.lit(100_000), "trip_id": F.lit(stored)}).union(line.withColumn("fare_paid", F.lit("0.01")))
+    before = store.read("quarantine").count()
+    for _ in range(2):  # a replay changes nothing
+        ingest.ingest_feed(store, t.trip_feed.union(late), dimensions)
+        assert store.read("quarantine").count() == before + 2
+
+
 def test_second_of_two_writers_fails(spark, sf0001):
     store, _ = catalog._new_store(spark, sf0001)
     one, two = TripStore(spark, store.root), TripStore(spark, store.root)
