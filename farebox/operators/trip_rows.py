@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # First declared trip number.
 TRIP_NUMBER_START = 1_000_000
-# Target rows per numbering bucket; one bucket is numbered by one task.
+# Most rows wanted in a numbering bucket; one bucket is numbered by one task.
 ROWS_PER_BUCKET = 2_000_000
 
 
@@ -37,13 +37,10 @@ def assign_dense_ids(
     its own task, and each range is offset by the row counts of the
     ranges before it.  The ids do not depend on partitioning or file
     order, because any monotone cut gives the same numbers."""
-    n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        # at most rows_per_bucket rows: one ordered task is the cheapest plan
-        return df.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(order_col)) - 1).cast("bigint"))
+    buckets = max(2, df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / rows_per_bucket))
     probabilities = [i / buckets for i in range(1, buckets)]
-    splits = sorted(set(df.approxQuantile(order_col, probabilities, 0.25 / buckets)))
+    # An empty table has no quantiles; any cut does for it.
+    splits = sorted(set(df.approxQuantile(order_col, probabilities, 0.25 / buckets))) or [0.0]
     bucketizer = Bucketizer(
         splits=[-math.inf, *[float(s) for s in splits], math.inf], inputCol="_key", outputCol="_bucket"
     )

@@ -55,9 +55,10 @@ def test_dense_numbers_are_computed_per_value_range(spark, sf0001, capsys):
     from farebox.sources.tables import read_tables
 
     ids = read_tables(spark, sf0001).trips.select("trip_id").distinct()
-    text = plan(assign_dense_ids(ids, "trip_id", "n", 1, rows_per_bucket=500), capsys)
-    numbering = [line for line in text.splitlines() if "row_number()" in line]
-    assert numbering and all("windowspecdefinition(_bucket" in line for line in numbering)
+    for numbered in (assign_dense_ids(ids, "trip_id", "n", 1, rows_per_bucket=500), assign_dense_ids(ids, "trip_id", "n")):
+        numbering = [line for line in plan(numbered, capsys).splitlines() if "row_number()" in line]
+        assert numbering and all("windowspecdefinition(_bucket" in line for line in numbering)
+    assert assign_dense_ids(ids.where("false"), "trip_id", "n").count() == 0
 
 
 def test_kpis_shuffle_few_columns_and_equal_those_of_the_trip_fact(spark, sf0001):
