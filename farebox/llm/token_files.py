@@ -24,6 +24,7 @@ END_ID = 1
 #: New ids fill what the vocabulary leaves of 16 bits, so sequences take two bytes an id.
 ID_LIMIT = 1 << 16
 BLOCK_TOKENS = 1 << 20
+#: Free ids are shared out over so many rounds; later ones take what is left.
 ROUNDS = 6
 LEAST_PAIRS = 64
 SLOT_BITS = 18
@@ -37,10 +38,9 @@ CUTS = (*WORD_CUTS, (_LETTERS, b",.;:!?"))
 def compress(ids: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarray]:
     """Replace frequent pairs of neighbours by ids from `first_new` on; returns the sequence and the pairs."""
     sequence, rules = ids.astype(np.int64), np.zeros((0, 2), np.int64)
-    for left in range(ROUNDS, 0, -1):
-        room = (ID_LIMIT - first_new - len(rules)) // left
-        if room < 1 or len(sequence) < 2 * LEAST_PAIRS:
-            break
+    left = ROUNDS
+    while len(sequence) >= 2 * LEAST_PAIRS and (free := ID_LIMIT - first_new - len(rules)) > 0:
+        room, left = -(-free // left), max(left - 1, 1)
         pairs = sequence[:-1] << 16 | sequence[1:]
         slots = (pairs * 0x9E3779B97F4A7C1 & 0x7FFFFFFFFFFFFFFF) >> (63 - SLOT_BITS)
         counts = np.bincount(slots, minlength=1 << SLOT_BITS)

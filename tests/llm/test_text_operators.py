@@ -150,6 +150,12 @@ def test_pair_grammar_round_trip():
         assert (token_files.tokens_between(sequence, rules, lengths, 1000, a, b) == ids[a:b]).all()
 
 
+def test_long_repeats_become_one_id():
+    ids = np.tile(np.arange(1, 513), 200)
+    sequence, rules = token_files.compress(ids, 1000)
+    assert len(sequence) <= 200 and (token_files.expand(sequence, rules, 1000) == ids).all()
+
+
 def test_licenses(docs, empty):
     found = by_id(license_scan.scan_licenses(docs))
     r = found[16]
