@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import chat_format, decontamination, exact_dedup, license_scan, ngram_join, piece_encoding, quality_model, secret_scan, substring_dedup, token_files
+from farebox.llm import chat_format, decontamination, exact_dedup, license_scan, ngram_join, personal_data, piece_encoding, quality_model, secret_scan, substring_dedup, token_files
 from farebox.llm.text import read
 from farebox.session import work_dir
 
@@ -75,3 +75,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Train the quality classifier on labelled documents and score all."""
     docs = read(spark, folder, "documents")
     return quality_model.score_quality(docs, quality_model.train(docs, read(spark, folder, "labels")))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the field that finds personal data in unusual spellings, and scan all documents."""
+    docs = read(spark, folder, "documents")
+    return personal_data.span_digests(personal_data.find_personal_data(docs, personal_data.train(docs)))
