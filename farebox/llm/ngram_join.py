@@ -6,7 +6,9 @@ compared.  A first round compares every group with the most typical group of eac
 joins what is similar into components.  A second round expands the groups and compares all pairs
 of members that share a prefix shingle, could be similar by their sizes and places, and are not in
 one component yet.  So no link between components is missed, and a large group of near copies
-costs about one comparison for each member, not one for each pair.
+costs about one comparison for each member, not one for each pair.  Where many sets that are not
+linked share a shingle, the join itself compares short outlines, so that it only returns pairs that
+may well be similar.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ COUNT_BITS = 20
 SLICES = 64
 #: Postings of a shingle are split so that each part holds about this many documents.
 PART_DOCUMENTS = 100_000
+#: Shingles that more sets than this share are joined with a look at the sets' marks.
+CROWD = 16
+#: A set's marks are this many 64-bit numbers.
+MARKS = 8
 
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
@@ -82,6 +88,12 @@ def _outline(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
 
 
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """An outline of fixed length, as numbers that Spark can compare."""
+    slots = (shingles >> np.uint64(20) & np.uint64(64 * MARKS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=64 * MARKS) & 1, bitorder="little").view(np.int64)
+
+
 def _differing_bits(a: bytes, b: bytes) -> int:
     x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
     while len(y) > len(x):
@@ -90,7 +102,7 @@ def _differing_bits(a: bytes, b: bytes) -> int:
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
-    """For each document: n, its set's hash `same`, its outline, its prefix, the hash `group` of prefix and size, and `parts`."""
+    """For each document: n, its set's hash `same`, its outline and marks, its prefix, the hash `group` of prefix and size, and `parts`."""
     counts = shingle_counts(docs)
     usual = max(float(np.median(counts)), 1.0)
     rarity = np.floor(4 * np.log2(np.maximum(counts / usual, 1))).astype(np.uint8)
@@ -98,7 +110,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
 
     def describe(whole: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(whole):
-            same, outlines, prefixes, groups, parts = [], [], [], [], []
+            same, outlines, marks, prefixes, groups, parts = [], [], [], [], [], []
             for shingles in sets:
                 slots = _slots(shingles)
                 order = np.lexsort((shingles, rarity[slots]))[: len(shingles) + 1 + -PERCENT * len(shingles) // 100]
@@ -107,19 +119,21 @@ def document_sets(docs: DataFrame) -> DataFrame:
                 same.append(mix(shingles, 1).sum(dtype=np.uint64) + size)
                 groups.append(mix(prefix + np.arange(len(prefix), dtype=np.uint64), 2).sum(dtype=np.uint64) + size)
                 outlines.append(_outline(shingles))
+                marks.append(_marks(shingles))
                 prefixes.append(prefix)
                 parts.append([split.get(s, 1) for s in slots[order].tolist()] if split else [])
             ends = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(np.array(same, np.uint64).view(np.int64)), pa.array(outlines, pa.binary()),
+                    pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * MARKS, np.concatenate(marks)),
                     pa.ListArray.from_arrays(ends, np.concatenate(prefixes).view(np.int64)), pa.array(np.array(groups, np.uint64).view(np.int64)), pa.array(parts, pa.list_(pa.int32())),
                 ],
-                ["doc_id", "n", "same", "outline", "prefix", "group", "parts"],
+                ["doc_id", "n", "same", "outline", "marks", "prefix", "group", "parts"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n long, same long, outline binary, prefix array<long>, group long, parts array<int>")
+    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n long, same long, outline binary, marks array<long>, prefix array<long>, group long, parts array<int>")
 
 
 def _near(n: Column, m: Column) -> Column:
@@ -167,6 +181,18 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return left.select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a long, b long")
 
 
+def _open_pairs(apart: DataFrame, marked: bool = False) -> DataFrame:
+    """Pairs (a, b) of sets of different components that share a prefix shingle and may be similar by size, place and marks."""
+    x, y = apart.alias("x"), apart.alias("y")
+    n, m = F.col("x.n"), F.col("y.n")
+    reach = F.least(n - F.col("x.place"), m - F.col("y.place")) * (100 + PERCENT) >= (n + m) * PERCENT
+    possible = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root")) & _near(n, m) & reach
+    if marked:
+        differing = sum(F.bit_count(F.get("x.marks", F.lit(k)).bitwiseXOR(F.get("y.marks", F.lit(k)))) for k in range(MARKS))
+        possible &= differing * (100 + PERCENT) <= (n + m) * (100 - PERCENT)
+    return x.join(y, possible).select(F.col("x.same").alias("a"), F.col("y.same").alias("b"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Components of near-duplicate documents among `docs` (doc_id, text).
 
@@ -178,7 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     sets = stored(document_sets(docs))
     some = sets.where("n > 0")
-    members = stored(some.groupBy("group", "same", "n").agg(F.min("doc_id").alias("owner"), F.first("outline").alias("outline")))
+    members = stored(some.groupBy("group", "same", "n").agg(F.min("doc_id").alias("owner"), F.first("outline").alias("outline"), F.first("marks").alias("marks")))
     leader = F.min_by(F.struct("same", "n", "outline", "owner"), "same")
     groups = stored(members.groupBy("group").agg(leader.alias("leader"), F.min("owner").alias("doc_id"), F.count("*").alias("n_members")))
     crowds = groups.where("n_members > 1")
@@ -208,11 +234,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     expanded = shared.select("group", "shingle", "place").join(placed, "group").select("shingle", "place", "same", "n", "root").union(crowded)
     mixed = expanded.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("shingle")
     apart = stored(expanded.join(mixed, "shingle"))
-    x, y = apart.alias("x"), apart.alias("y")
-    n, m = F.col("x.n"), F.col("y.n")
-    reach = F.least(n - F.col("x.place"), m - F.col("y.place")) * (100 + PERCENT) >= (n + m) * PERCENT
-    open_pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root")) & _near(n, m) & reach)
-    open_pairs = open_pairs.select(F.col("x.same").alias("a"), F.col("y.same").alias("b")).distinct()
+    crowded = apart.groupBy("shingle").agg(F.count("*").alias("n_sets")).where(F.col("n_sets") > CROWD).select("shingle")
+    marked = apart.join(crowded, "shingle", "left_semi").join(members.select("same", "marks"), "same")
+    open_pairs = _open_pairs(apart.join(crowded, "shingle", "left_anti")).union(_open_pairs(stored(marked), marked=True)).distinct()
     more = similar_pairs(open_pairs.join(members.select(*_sketch("a")), "a").join(members.select(*_sketch("b")), "b"), docs)
 
     roots = components(links.union(more)).withColumnRenamed("node", "same")
