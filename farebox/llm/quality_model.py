@@ -67,8 +67,8 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(self.bias + features @ self.weights + pairs, -30, 30)))
 
 
-def fit(features: np.ndarray, labels: np.ndarray, epochs: int = EPOCHS, rate: float = 0.02, decay: float = 1e-4) -> FactorisationMachine:
-    """Fit a machine by Adam on small batches; both labels weigh the same.
+def fit(features: np.ndarray, labels: np.ndarray, rows_in_order: np.ndarray | None = None, epochs: int = EPOCHS, rate: float = 0.02, decay: float = 1e-4) -> FactorisationMachine:
+    """Fit a machine by Adam on small batches, drawn from the rows in the given order; both labels weigh the same.
 
     Without both labels there is nothing to tell apart, and every score is the share of label 1, or
     one half without any label.
@@ -83,10 +83,11 @@ def fit(features: np.ndarray, labels: np.ndarray, epochs: int = EPOCHS, rate: fl
     weight = np.where(labels == 1, 0.5 / ones, 0.5 / (1 - ones)).astype(np.float32)
     state = [np.zeros(1, np.float32), w, v]
     first, second, step = [np.zeros_like(x) for x in state], [np.zeros_like(x) for x in state], 0
+    rows_in_order = np.arange(n) if rows_in_order is None else rows_in_order
     for _ in range(epochs):
-        order = rng.permutation(n)
+        order = rows_in_order[rng.permutation(n)]
         for rows in (order[at : at + ROWS] for at in range(0, n, ROWS)):
-            x, step = features[rows], step + 1
+            x, step = features[rows].astype(np.float32), step + 1
             machine = FactorisationMachine(float(state[0][0]), state[1], state[2])
             error = ((machine.score(x) - labels[rows]) * weight[rows] / len(rows)).astype(np.float32)
             sums = x @ state[2]
@@ -124,9 +125,14 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Fact
             yield pa.RecordBatch.from_arrays([batch["quality"].cast(pa.int32()), pa.array([row.tobytes() for row in found], pa.binary())], ["quality", "features"])
 
     sample = texts.mapInArrow(describe, "quality int, features binary").limit(rows).toArrow()
-    found = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float16).reshape(-1, Features.size)
+    # The features stay in half precision; only one small batch at a time is widened.
+    found = np.empty((len(sample), Features.size), np.float16)
+    for row, features in zip(found, sample["features"]):
+        row[:] = np.frombuffer(features.as_buffer(), np.float16)
+    labels = sample["quality"].to_numpy().astype(np.float32)
+    del sample
     order = np.lexsort((found[:, 0], found[:, WORD_FEATURES:].sum(axis=1)))  # tasks end in any order
-    return fit(found[order].astype(np.float32), sample["quality"].to_numpy()[order].astype(np.float32))
+    return fit(found, labels, order)
 
 
 def score_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
