@@ -70,6 +70,17 @@ class CharacterMap:
         return out.decode(), np.array([*places, at], np.int64)
 
 
+def as_spaces(text: str, source: np.ndarray | None) -> tuple[str, np.ndarray | None]:
+    """Turn the sign that stands for a space in pieces into one, and keep the source byte of each byte that is left."""
+    if SPACE not in text:
+        return text, source
+    data = np.frombuffer(text.encode(), np.uint8)
+    sign = np.frombuffer(SPACE.encode(), np.uint8)
+    found = np.flatnonzero((data[:-2] == sign[0]) & (data[1:-1] == sign[1]) & (data[2:] == sign[2]))
+    source = np.arange(len(data) + 1) if source is None else source
+    return text.replace(SPACE, " "), np.delete(source, np.concatenate([found + 1, found + 2]))
+
+
 class PieceEncoder:
     """Encodes with a SentencePiece model, given as the bytes of its file.
 
@@ -98,7 +109,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text the ids of its pieces and the source byte at which each starts; it ends where the next one starts."""
-        normal = [self.character_map.normalize(text) for text in texts]
+        normal = [as_spaces(*self.character_map.normalize(text)) for text in texts]
         ids, bounds = self.chunks.ids(pa.array([self.lead + text if text else "" for text, _ in normal], pa.large_string()))
         ends = np.cumsum(self.lengths[ids])
         starts = ends - self.lengths[ids]
