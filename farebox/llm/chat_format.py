@@ -7,7 +7,11 @@ whose own hash is the beginning of a longer one is dropped before the rest is re
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Marks around each turn; `{role}` stands for the turn's role.
@@ -22,15 +26,23 @@ def _turns(conversations: DataFrame) -> DataFrame:
 
 def snapshot_hashes(conversations: DataFrame) -> DataFrame:
     """For each conversation (conv_id) the rolling hashes of its beginnings, the whole one last."""
-    turns = _turns(conversations).select("conv_id", "turn", "role", F.sha2(F.concat_ws("\x1f", "role", "text"), 256).alias("digest"))
+    turns = _turns(conversations).select("conv_id", "turn", "role", F.unhex(F.sha2(F.concat_ws("\x1f", "role", "text"), 256)).alias("digest"))
     ordered = F.array_sort(F.collect_list(F.struct("turn", "role", "digest")))
-    empty = F.array().cast("array<string>")
 
-    def roll(seen: Column, turn: Column) -> Column:
-        before = F.coalesce(F.try_element_at(seen, F.lit(-1)), F.lit(""))
-        return F.concat(seen, F.array(F.sha2(F.concat(before, turn["digest"]), 256)))
+    def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefixes = []
+            for digests in batch["digests"]:
+                rolling, found = hashlib.sha256(), []
+                for digest in digests:
+                    rolling.update(digest.as_py())
+                    found.append(rolling.digest())
+                prefixes.append(found)
+            yield pa.RecordBatch.from_arrays([batch["conv_id"], pa.array(prefixes, pa.list_(pa.binary()))], ["conv_id", "prefixes"])
 
-    return turns.groupBy("conv_id").agg(F.aggregate(ordered, empty, roll).alias("prefixes"))
+    kind = conversations.schema["conv_id"].dataType.simpleString()
+    digests = turns.groupBy("conv_id").agg(ordered.alias("turns")).select("conv_id", F.col("turns.digest").alias("digests"))
+    return digests.mapInArrow(roll, f"conv_id {kind}, prefixes array<binary>")
 
 
 def maximal_conversations(conversations: DataFrame) -> DataFrame:

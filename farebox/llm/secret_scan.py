@@ -50,27 +50,47 @@ ENCODINGS = (
 FALSE_DISCOVERY_RATE = 0.05
 LENGTH_BANDS = (32, 48, 64, 128)
 LEAST_P = 1e-12
+#: Matches whose places are added up together.
+BLOCK = 256
 P_STEPS = 200
 
 
+def _once(value: Column, use) -> Column:
+    """Apply `use` to a value that is computed once; what a function of a list's items refers to is computed for each item."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, pattern: str, kind: str, keep=lambda match: F.lit(True)) -> Column:
     """Start, end, kind and text of the leftmost non-overlapping matches, counted in code points.
 
-    The text between the matches gives their places: each match starts after all gaps and matches before it.
+    The text between the matches gives their places: each match starts after all gaps and matches
+    before it.  Lengths are added up by block first and then within blocks, as adding to a long list
+    copies it.
     """
     empty = F.array().cast("array<struct<start:int,end:int,kind:int,match:string>>")
     gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     order = KINDS.index(kind)
 
-    def add(seen: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(seen, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gap"])
+    def add(seen: Column, pair: Column, before: Column) -> Column:
+        start = F.coalesce(F.try_element_at(seen, F.lit(-1))["end"], before) + F.length(pair["gap"])
         return F.concat(
             seen,
             F.array(F.struct(start.alias("start"), (start + F.length(pair["match"])).alias("end"), F.lit(order).alias("kind"), pair["match"].alias("match"))),
         )
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-    found = F.filter(F.aggregate(pairs, empty, add), lambda s: keep(s["match"]))
+    def placed(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.length(p["match"])))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda seen, n: F.concat(seen, F.array(F.element_at(seen, -1) + n)))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), lambda b, before: F.aggregate(b, empty, lambda seen, p: add(seen, p, before))))
+
+    def blocks(pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK)), lambda first: F.slice(pairs, first, F.lit(BLOCK)))
+
+    def joined(gaps: Column, matches: Column) -> Column:
+        return F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
+
+    pairs = _once(matches, lambda m: joined(gaps, m))
+    found = F.filter(_once(_once(pairs, blocks), placed), lambda s: keep(s["match"]))
     return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(empty)
 
 
@@ -82,6 +102,12 @@ def _mixed(match: Column) -> Column:
     return F.rlike(match, F.lit("[0-9]")) & F.rlike(match, F.lit("[A-Za-z]"))
 
 
+def _tokens(piece: Column) -> Column:
+    """Long tokens of a piece of text (text, start) that no other pattern matches, with their places in the whole text."""
+    found = spans(piece["text"], TOKEN, "random", lambda m: _mixed(m) & ~F.rlike(m, F.lit(HEX)) & ~F.rlike(m, F.lit(ACCESS)))
+    return F.transform(found, lambda s: F.struct((s["start"] + piece["start"]).alias("start"), (s["end"] + piece["start"]).alias("end"), s["kind"].alias("kind"), s["match"].alias("match")))
+
+
 def _upper_tail(z: Column) -> Column:
     """The chance of a standard normal value above z, by the logistic approximation."""
     return 1 / (1 + F.exp(0.07056 * F.pow(z, F.lit(3.0)) + 1.5976 * z))
@@ -172,10 +198,14 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     are scanned each; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    base = F.concat(spans(text, ASSIGN, "assign", _long_value), spans(text, ACCESS, "access"), spans(text, HEX, "hex"))
-    matched = docs.select("doc_id", base.alias("base"), spans(text, TOKEN, "random", _mixed).alias("tokens"))
-    apart = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    scanned = stored(matched.select("doc_id", F.monotonically_increasing_id().alias("row"), "base", apart.alias("tokens")))
+    others = F.concat(spans(text, ACCESS, "access"), spans(text, HEX, "hex"))
+    matched = docs.select("doc_id", text.alias("text"), spans(text, ASSIGN, "assign").alias("assigned"), others.alias("others"))
+    # Tokens are looked for between assignments; those that hold another match are known already.
+    starts = F.concat(F.array(F.lit(0)), F.transform("assigned", lambda s: s["end"]))
+    pieces = F.zip_with(F.split("text", ASSIGN), starts, lambda piece, start: F.struct(piece.alias("text"), start.alias("start")))
+    tokens = F.flatten(F.transform(F.filter(pieces, lambda p: F.rlike(p["text"], F.lit(TOKEN))), _tokens))
+    base = F.concat(F.filter("assigned", lambda s: _long_value(s["match"])), "others")
+    scanned = stored(matched.select("doc_id", F.monotonically_increasing_id().alias("row"), base.alias("base"), tokens.alias("tokens")))
 
     tested = randomness(scanned.select("row", F.explode("tokens").alias("token")).select("row", "token.*"))
     limits = F.broadcast(rejected_steps(tested))  # at most one row for each encoding and length band

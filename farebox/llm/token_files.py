@@ -115,6 +115,8 @@ def _encoder(tokenizer: str) -> tuple[ChunkIds, int]:
         rest = iter(library.encode_batch_fast([w for w, own in zip(words, ids) if own is None], add_special_tokens=False))
         return [next(rest).ids if own is None else own for own in ids]
 
+    if library.get_vocab_size() >= ID_LIMIT:
+        raise ValueError(f"the tokenizer has {library.get_vocab_size()} ids; these files hold fewer than {ID_LIMIT}")
     return ChunkIds(encode, CUTS), library.get_vocab_size()
 
 
