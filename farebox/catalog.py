@@ -14,14 +14,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import feed, journeys, quality, reports, summaries, trends, trip_rows
-from farebox.plans import ingest, maintenance
+from farebox.operators import accounts, feed, forecast, journeys, network, quality, reports, summaries, trends, trip_rows
+from farebox.plans import dashboard_function, ingest, maintenance
 from farebox.session import work_dir
 from farebox.sources import streams
 from farebox.sources.store import TripStore
 from farebox.streaming import feed as stream_feed
 from farebox.streaming import summaries as stream_summaries
-from farebox.sources.tables import read_tables
+from farebox.sources.tables import read_tables, table_path
 
 
 def _t(spark: SparkSession, folder: str):
@@ -143,10 +143,10 @@ def peak_usage_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trips_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Trips within the retention period; logs how many distinct trips fall out."""
-    trips = _t(spark, folder).trips
-    logging.getLogger(__name__).info("trips removed: %d", summaries.removed_trip_count(trips).first()["rows_deleted"])
-    return summaries.trips_retention(trips)
+    """Trips within the retention period; says in a warning how many distinct trips fall out."""
+    kept = summaries.apply_trips_retention(_t(spark, folder).trips)
+    logging.getLogger(__name__).warning("trips removed: %d", kept.removed)
+    return kept.trips
 
 
 def summaries_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,3 +404,34 @@ def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def transfer_hubs(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return trends.transfer_hubs(t.trips, t.transit_stations)
+
+
+def nearby_stations(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return network.nearby_stations(t.transit_stations, t.route_stops)
+
+
+def route_segment_loads(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return network.route_segment_loads(t.trips, t.route_stops)
+
+
+def duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return accounts.duplicate_accounts(t.riders, t.trips)
+
+
+def route_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.route_demand_forecast(_t(spark, folder).trips)
+
+
+def cheaper_mode_savings(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return journeys.cheaper_mode_savings(t.trips, t.route_stops, t.transit_routes, t.travel_modes)
+
+
+def publish_dashboard_function(spark: SparkSession, folder: str, user_id: int = 1) -> DataFrame:
+    """Publish the dashboard function over the folder's files and call it for one rider."""
+    trips, routes = (f"parquet.`{table_path(folder, name)}`" for name in ("trips", "transit_routes"))
+    name = dashboard_function.publish_dashboard_function(spark, trips, routes)
+    return spark.sql(f"SELECT * FROM {name}(:user_id)", args={"user_id": user_id})

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.joins import distinct_trips, join_small
 from farebox.functions.measures import total
+from farebox.operators.reports import route_modes
 from farebox.operators.trends import known_route_tariffs
 
 # Highest fare a journey can be quoted.
@@ -90,7 +91,7 @@ def fare_quote_gaps(
     for revenue-protection review: trips whose start and end stations are
     both stops of their route are matched to that journey's quote.  The
     quote table is bounded by the network (k(k - 1) journeys per route of k
-    stops) and broadcast after a size check."""
+    stops), so Spark can broadcast it."""
     quotes = fare_quote(journey_legs(route_stops, routes, modes), cap)
     t = distinct_trips(trips, "route_id", "start_station_id", "end_station_id", "fare_paid")
     matched = join_small(t, quotes, ["route_id", "start_station_id", "end_station_id"], "inner")
@@ -112,3 +113,40 @@ def fare_quote_gaps(
             "avg_shortfall"
         ),
     )
+
+
+def cheaper_mode_savings(
+    trips: DataFrame,
+    route_stops: DataFrame,
+    routes: DataFrame,
+    modes: DataFrame,
+    cap: Decimal | str | float = DEFAULT_FARE_CAP,
+) -> DataFrame:
+    """What riders could have saved by taking a cheaper mode between the same stations.
+
+    The alternatives are the quotes of active routes.  For each ordered
+    pair of stations only the cheapest quotes of the two cheapest modes are
+    kept (the lower mode_id first on ties): one of them is the best of all
+    modes but the trip's own, so no trip meets more than one row.  Returns
+    one row per rider, mode taken and mode that would have been cheaper,
+    over the trips that would have saved."""
+    route_mode = route_modes(routes.select("route_id", "mode_id", "status"), modes).select("route_id", "mode_id", "mode_name", "status")
+    quotes = fare_quote(journey_legs(route_stops, routes, modes), cap)
+    stations = ["start_station_id", "end_station_id"]
+    active = quotes.join(route_mode.where("status = 'active'"), "route_id")
+    by_mode = active.groupBy(*stations, "mode_id", "mode_name").agg(F.min("fare_quote").alias("quote"))
+    order = Window.partitionBy(*stations).orderBy("quote", "mode_id")
+    ranked = by_mode.withColumn("rank", F.row_number().over(order)).where("rank <= 2")
+    offer = F.struct("mode_id", "mode_name", "quote")
+    best = ranked.groupBy(*stations).agg(F.max(F.when(F.col("rank") == 1, offer)).alias("first"), F.max(F.when(F.col("rank") == 2, offer)).alias("second"))
+
+    taken = distinct_trips(trips, "user_id", "route_id", *stations, "fare_paid")
+    taken = join_small(taken, route_mode.drop("status"), "route_id")
+    offered = join_small(taken, best, stations).withColumn("offer", F.when(F.col("first.mode_id") != F.col("mode_id"), F.col("first")).otherwise(F.col("second")))
+    saving = offered.where(F.col("fare_paid") > F.col("offer.quote"))
+    out = saving.groupBy("user_id", "mode_id", "mode_name", F.col("offer.mode_id").alias("cheaper_mode_id"), F.col("offer.mode_name").alias("cheaper_mode")).agg(
+        F.count(F.lit(1)).alias("trips"), total("fare_paid").alias("paid"), total("offer.quote").alias("quoted")
+    )
+    return out.select(
+        "user_id", "mode_id", "cheaper_mode_id", "mode_name", "cheaper_mode", "trips", "paid", "quoted", (F.col("paid") - F.col("quoted")).cast("decimal(18,2)").alias("saving")
+    )

@@ -3,8 +3,9 @@
 Each check returns one row per violation with the columns
 ``table_name, rule, column_name, row_key`` (all text); no rows means the
 input passes.  The rules come from ``farebox.sources.schemas``.  A check
-reads each table once: per row it builds the list of failing columns and
-explodes it, so adding a rule adds no scan.
+of single rows reads each table once: per row it builds the list of failing columns and
+explodes it, so adding a rule adds no scan.  Checks of keys and references
+read a table once for each of them.
 """
 
 from __future__ import annotations
@@ -117,15 +118,6 @@ def _duplicates(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     )
 
 
-def feed_trip_key(feed: DataFrame) -> Column:
-    """A feed line's trip_id for key comparisons: its integer value when it
-    parses, otherwise its trimmed text."""
-    value = feed_id(F.col("trip_id"))
-    return F.when(feed_id_valid(F.col("trip_id")), value.cast("string")).otherwise(
-        F.concat(F.lit("text:"), clean(F.col("trip_id")))
-    )
-
-
 def stored_trip_ids(trips: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ids of ``wanted`` (column ``_id``) that are stored in ``trips``.
 
@@ -138,11 +130,11 @@ def stored_trip_ids(trips: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def feed_unique_violations(feed: DataFrame, trips: DataFrame) -> DataFrame:
-    """Feed lines sharing a present trip_id with another line of the same
-    batch, or whose trip_id (as an integer) is already stored in trips.
+    """Feed lines sharing a present, trimmed trip_id with another line of the
+    same batch, or whose trip_id is already stored in trips, as integers.
     Lines of different batches are not compared."""
     lines = feed.where(present(F.col("trip_id"))).select("batch_id", "line_no", "trip_id")
-    lines = lines.withColumn("_key", feed_trip_key(lines))
+    lines = lines.withColumn("_key", clean(F.col("trip_id")))
     shared = (
         lines.groupBy("batch_id", "_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
     )

@@ -377,27 +377,30 @@ def user_dashboard(trips: DataFrame, routes: DataFrame, as_of: dt.date | str | N
     """Dashboard figures for every rider at once: trips and spend in the
     month of ``as_of``, favourite route, lifetime trips and spend.  A rider
     without a trip that month or without a trip on a known route has no
-    row.  The current month is read with a date-range filter that reaches
-    the scan; favourite route and lifetime figures share one rider-route
-    aggregate."""
-    day = as_date(as_of)
-    first, last = month_bounds(day)
-    month_trips = distinct_trips(trips.where(F.col("trip_date").between(F.lit(first), F.lit(last))), "user_id", "fare_paid")
-    current = month_trips.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("current_month_trips"), total("fare_paid").alias("current_month_spending")
+    row.  One aggregate per rider and route holds all figures, those of the
+    current month as conditional sums, so trips are read and shuffled once."""
+    first, last = month_bounds(as_date(as_of))
+    this_month = F.col("trip_date").between(F.lit(first), F.lit(last))
+    pairs = distinct_trips(trips, "user_id", "route_id", "trip_date", "fare_paid").groupBy("user_id", "route_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        total("fare_paid").alias("spent"),
+        F.count(F.when(this_month, True)).alias("month_trips"),
+        total(F.when(this_month, F.col("fare_paid"))).alias("month_spent"),
     )
-    pairs = rider_route_counts(trips)
-    fav = favorite_route(trips, routes, pairs).select("user_id", "favorite_route")
-    life = lifetime_stats(trips, pairs).select(
-        "user_id",
-        F.col("total_trips").alias("total_lifetime_trips"),
-        F.col("total_spending").alias("total_lifetime_spending"),
+    named = join_small(pairs, routes.select("route_id", "route_name", F.lit(True).alias("known")), "route_id", "left")
+    most_ridden = F.min(F.when(F.col("known"), F.struct((-F.col("trips")).alias("neg"), "route_id", "route_name")))
+    riders = named.groupBy("user_id").agg(
+        F.sum("month_trips").alias("current_month_trips"),
+        total("month_spent").alias("current_month_spending"),
+        most_ridden.alias("favorite"),
+        F.sum("trips").alias("total_lifetime_trips"),
+        total("spent").alias("total_lifetime_spending"),
     )
-    return current.join(fav, "user_id").join(life, "user_id").select(
+    return riders.where("current_month_trips > 0 and favorite is not null").select(
         "user_id",
         "current_month_trips",
         "current_month_spending",
-        "favorite_route",
+        F.col("favorite.route_name").alias("favorite_route"),
         "total_lifetime_trips",
         "total_lifetime_spending",
     )

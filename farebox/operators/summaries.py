@@ -15,6 +15,7 @@ or route reaches the reducers as one partial row per task.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -403,6 +404,19 @@ def removed_trip_count(trips: DataFrame, as_of: dt.date | str | None = None, mon
     return old.select("trip_id").distinct().agg(F.count(F.lit(1)).alias("rows_deleted"))
 
 
+class RetainedTrips(NamedTuple):
+    """The trip rows that stay, and the number of distinct trips that do not."""
+
+    trips: DataFrame
+    removed: int
+
+
+def apply_trips_retention(trips: DataFrame, as_of: dt.date | str | None = None, months_to_keep: int = 12) -> RetainedTrips:
+    """``trips_retention`` together with the count that the job reports."""
+    removed = removed_trip_count(trips, as_of, months_to_keep).first()["rows_deleted"]
+    return RetainedTrips(trips_retention(trips, as_of, months_to_keep), removed)
+
+
 def summaries_retention(
     summaries: DataFrame, as_of: dt.date | str | None = None, months_to_keep: int = 12
 ) -> DataFrame:

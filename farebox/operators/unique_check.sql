@@ -4,7 +4,7 @@ WITH f AS (
          CASE WHEN regexp_full_match(trim(trip_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(trip_id) AS BIGINT) END AS id
   FROM trip_feed WHERE trim(trip_id) <> ''
 ),
-fk AS (SELECT *, CASE WHEN id IS NOT NULL THEN id::VARCHAR ELSE 'text:' || v END AS k FROM f)
+fk AS (SELECT *, v AS k FROM f)
 SELECT DISTINCT * FROM (
   SELECT 'riders' AS table_name, 'unique' AS rule, 'user_id' AS column_name, user_id::VARCHAR AS row_key
   FROM riders WHERE user_id IN (SELECT user_id FROM riders GROUP BY 1 HAVING count(*) > 1)

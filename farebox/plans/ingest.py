@@ -120,6 +120,14 @@ def _decide(feed: DataFrame, violations: DataFrame) -> tuple[DataFrame, DataFram
     return decisions, repeats
 
 
+def _same_ids(feed: DataFrame) -> DataFrame:
+    """Violations of lines whose trip ids are one number in one batch, however it is written."""
+    lines = feed.select(*LINE_KEY, feed_id(F.col("trip_id")).alias("_tid")).where("_tid is not null")
+    shared = lines.groupBy("batch_id", "_tid").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    found = lines.join(shared, ["batch_id", "_tid"], "left_semi")
+    return found.select(*LINE_KEY, F.lit("unique").alias("rule"), F.lit("trip_id").alias("column_name"))
+
+
 def _with_content(lines: DataFrame) -> DataFrame:
     """Add a hash of the trip fields as they stand, so that a line is told from another one of its number."""
     return lines.withColumn("content", F.xxhash64(F.to_json(F.struct(*FEED_TRIP_FIELDS))))
@@ -128,7 +136,10 @@ def _with_content(lines: DataFrame) -> DataFrame:
 def _late_lines(store: TripStore, feed: DataFrame) -> DataFrame:
     """Lines of decided batches that were neither accepted with their batch nor quarantined."""
     lines = _with_content(feed.join(store.read("batches").select("batch_id"), "batch_id", "left_semi"))
-    known = store.read("accepted_lines").unionByName(_with_content(store.read("quarantine")).select(*LINE_KEY, "content"))
+    first, last = feed.agg(F.min("batch_id"), F.max("batch_id")).first()
+    at_hand = F.col("batch_id").between(first, last)  # skips the files of other batches
+    seen = _with_content(store.read("quarantine").where(at_hand)).select(*LINE_KEY, "content")
+    known = store.read("accepted_lines").where(at_hand).unionByName(seen)
     same = [lines[c].eqNullSafe(known[c]) for c in (*LINE_KEY, "content")]
     return lines.join(known, same, "left_anti").drop("content").withColumn("rules", F.array(F.lit("late:batch_id")))
 
@@ -159,9 +170,12 @@ def ingest_feed(
         return store.read("batches").select(*DECISION_COLUMNS)
     work_dir(store.spark)
     pending = pending.checkpoint()
-    trips = store.read("trips")
+    # New ids are mostly beyond the stored ones, so their range skips most files of the store.
+    low, high = pending.select(feed_id(F.col("trip_id")).alias("_id")).agg(F.min("_id"), F.max("_id")).first()
+    trips = store.read("trips").where(F.col("trip_id").between(low, high))
     tables = {**dimensions, "trip_feed": pending, "trips": trips}
-    violations = feed_ops.feed_violations(tables).checkpoint()
+    violations = feed_ops.feed_violations(tables)
+    violations = violations.unionByName(_same_ids(pending).select(*violations.columns)).distinct().checkpoint()
     decisions, repeats = _decide(pending, violations)
     decisions = decisions.checkpoint()
     accepted_ids = decisions.where("accepted").select("batch_id")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators import reference_sql, summaries
-from farebox.operators.feed import typed_feed_lines
+from farebox.operators.feed import feed_violations, typed_feed_lines
+from farebox.operators.quality import feed_unique_violations
 from farebox.plans import ingest, maintenance
 from farebox.session import work_dir
 from farebox.sources.tables import read_tables
@@ -90,3 +93,17 @@ def test_replayed_batch_lines_are_quarantined_as_repeats(spark, data_root):
     # every line counted bad in a rejected batch carries at least one rule
     bad = decisions.where(~F.col("accepted")).agg(F.sum("bad_lines")).first()[0] or 0
     assert quarantine.where(F.size("rules") > 0).count() == bad
+
+
+def test_one_trip_id_written_in_two_ways(spark, sf0001):
+    """'07' and '7' differ as texts, which is all the unique check asks, but would store one trip id twice."""
+    t = read_tables(spark, sf0001)
+    bad = feed_violations(t.as_dict()).select("batch_id", "line_no")
+    line = t.trip_feed.join(bad, ["batch_id", "line_no"], "left_anti").orderBy("batch_id", "line_no").limit(1)
+    numbered = ((1, "777777777"), (2, "0777777777"))
+    feed = reduce(DataFrame.unionByName, (line.withColumns({"line_no": F.lit(n), "trip_id": F.lit(i)}) for n, i in numbered))
+    assert feed_unique_violations(feed, t.trips).count() == 0
+    store = maintenance.create_store(spark, os.path.join(work_dir(spark), "ingest-two-ways"), t.trips.limit(5), t.transit_routes, t.travel_modes)
+    decided = ingest.ingest_feed(store, feed, t.as_dict())
+    assert [(r["bad_lines"], r["accepted"]) for r in decided.collect()] == [(2, False)]
+    assert {tuple(r["rules"]) for r in store.read("quarantine").collect()} == {("unique:trip_id",)}
