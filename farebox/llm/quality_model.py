@@ -124,15 +124,25 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Fact
             found = features.of(batch["text"]).astype(np.float16)
             yield pa.RecordBatch.from_arrays([batch["quality"].cast(pa.int32()), pa.array([row.tobytes() for row in found], pa.binary())], ["quality", "features"])
 
-    sample = texts.mapInArrow(describe, "quality int, features binary").limit(rows).toArrow()
-    # The features stay in half precision; only one small batch at a time is widened.
-    found = np.empty((len(sample), Features.size), np.float16)
-    for row, features in zip(found, sample["features"]):
-        row[:] = np.frombuffer(features.as_buffer(), np.float16)
-    labels = sample["quality"].to_numpy().astype(np.float32)
-    del sample
-    order = np.lexsort((found[:, 0], found[:, WORD_FEATURES:].sum(axis=1)))  # tasks end in any order
-    return fit(found, labels, order)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, labels = [np.zeros((0, Features.size), np.float16)], [np.zeros(0, np.float32)]
+        for batch in batches:
+            found.append(np.stack([np.frombuffer(row.as_buffer(), np.float16) for row in batch["features"]]))
+            labels.append(batch["quality"].to_numpy().astype(np.float32))
+        # The features stay in half precision; only one small batch at a time is widened.
+        features = np.concatenate(found)
+        order = np.lexsort((features[:, 0], features[:, WORD_FEATURES:].sum(axis=1)))  # tasks end in any order
+        machine = fit(features, np.concatenate(labels), order)
+        parts = [machine.weights.astype(np.float32).tobytes(), machine.factors.astype(np.float32).tobytes()]
+        yield pa.RecordBatch.from_arrays([pa.array([machine.bias]), *(pa.array([part], pa.binary()) for part in parts)], ["bias", "weights", "factors"])
+
+    # One task fits the machine on the bounded sample, so that the driver holds its weights only.
+    sample = texts.mapInArrow(describe, "quality int, features binary").limit(rows)
+    fitted = sample.mapInArrow(learn, "bias double, weights binary, factors binary").collect()
+    if not fitted:
+        return fit(np.zeros((0, Features.size), np.float16), np.zeros(0, np.float32))
+    bias, weights, factors = fitted[0]
+    return FactorisationMachine(bias, np.frombuffer(weights, np.float32), np.frombuffer(factors, np.float32).reshape(-1, FACTORS))
 
 
 def score_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
