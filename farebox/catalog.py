@@ -14,8 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import accounts, feed, forecast, journeys, network, quality, reports, summaries, trends, trip_rows
-from farebox.plans import dashboard_function, ingest, maintenance
+from farebox.operators import accounts, churn, feed, forecast, journeys, network, quality, reports, summaries, travel, trends, trip_rows
+from farebox.plans import account_merge as merging
+from farebox.plans import dashboard_function, ingest, maintenance, nightly
 from farebox.session import work_dir
 from farebox.sources import streams
 from farebox.sources.store import TripStore
@@ -430,6 +431,29 @@ def cheaper_mode_savings(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.cheaper_mode_savings(t.trips, t.route_stops, t.transit_routes, t.travel_modes)
 
 
+def linked_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    return travel.linked_journeys(_t(spark, folder).trips)
+
+
+def fastest_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return travel.fastest_connections(_t(spark, folder).trips)
+
+
+def rider_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.rider_churn_risk(_t(spark, folder).trips)
+
+
+def account_merge(spark: SparkSession, folder: str) -> DataFrame:
+    store, t = _new_store(spark, folder)
+    return merging.merge_accounts(store, t.riders, t.transit_routes, t.travel_modes)
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    store, t = _new_store(spark, folder)
+    dims = {k: v for k, v in t.as_dict().items() if k not in ("trips", "trip_feed")}
+    return nightly.nightly_refresh(store, t.trip_feed, dims)
+
+
 def publish_dashboard_function(spark: SparkSession, folder: str, user_id: int = 1) -> DataFrame:
     """Publish the dashboard function over the folder's files and call it for one rider."""
     trips, routes = (f"parquet.`{table_path(folder, name)}`" for name in ("trips", "transit_routes"))

@@ -257,6 +257,7 @@ def merge_rider_months(
         .unionByName(delta_modes.select(*RIDER_MONTH_KEY, "mode_name", "trips"))
         .groupBy(*RIDER_MONTH_KEY, "mode_name")
         .agg(F.sum("trips").cast("bigint").alias("trips"))
+        .where("trips > 0")  # corrections take trips off
     )
     best_mode = modes_all.groupBy(*RIDER_MONTH_KEY).agg(
         _best(F.col("trips"), F.col("mode_name")).getField("v").alias("_best_mode")

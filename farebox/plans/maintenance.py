@@ -129,8 +129,13 @@ VIEW_NAMES = [
 ]
 
 
-def reporting_views(tables: Mapping[str, DataFrame], as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
-    """The eight reporting views by their published names."""
+def reporting_views(
+    tables: Mapping[str, DataFrame],
+    as_of: dt.date | str | None = None,
+    rider_months: DataFrame | None = None,
+    route_summary: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """The eight reporting views by their published names.  Summaries that are not given are built from the trips."""
     trips = tables["trips"]
     riders = tables["riders"]
     routes = tables["transit_routes"]
@@ -138,11 +143,14 @@ def reporting_views(tables: Mapping[str, DataFrame], as_of: dt.date | str | None
     stations = tables["transit_stations"]
     day = as_date(as_of)
     master = reports.trip_master(trips, riders, routes, modes, stations)
-    built = summaries.monthly_summary_build(trips, routes, modes)
+    if rider_months is None:
+        rider_months = summaries.monthly_summary_build(trips, routes, modes)
+    if route_summary is None:
+        route_summary = summaries.route_summary_build(trips)
     return {
-        "v_monthly_user_spending": reports.monthly_user_spending(built, riders),
+        "v_monthly_user_spending": reports.monthly_user_spending(rider_months, riders),
         "v_mode_comparison": reports.mode_comparison(trips, routes, modes),
-        "v_route_optimization": reports.route_optimization(routes, modes, summaries.route_summary_build(trips)),
+        "v_route_optimization": reports.route_optimization(routes, modes, route_summary),
         "v_peak_usage_analysis": reports.peak_usage(trips, day),
         "v_user_segmentation": reports.user_segmentation(riders, trips, routes),
         "v_revenue_trends": reports.revenue_trends(trips, day),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.sources.schemas import TRIPS, USER_MONTHLY_SUMMARIES
+from farebox.sources.schemas import RIDERS, TRIPS, USER_MONTHLY_SUMMARIES
 
 RIDER_MONTH_MODES = T.StructType(
     [
@@ -95,6 +95,7 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
     "batches": BATCHES,
     "quarantine": QUARANTINE,
     "accepted_lines": ACCEPTED_LINES,
+    "riders": RIDERS,
 }
 
 
@@ -117,7 +118,7 @@ def month_key(year: int, month: int) -> str:
 class TripStore:
     """Versioned trip store rooted at ``root``.
 
-    List tables (route state, batches, quarantine, accepted lines) are a list of folders.
+    List tables (route state, batches, quarantine, accepted lines, merged riders) are a list of folders.
     Monthly tables (trips and rider-month state) map each month key to a
     list of folders."""
 
