@@ -95,9 +95,9 @@ def _with_licences(words: DataFrame, licences: tuple[Licence, ...], counts: dict
     voted = words.withColumn("votes", F.when(enough, F.array_sort(starts)))
 
     def agreed(vote: Column, i: Column) -> Column:
-        """In order, the last of enough places for one licence is near the first."""
-        last = F.get("votes", i + (AGREEING - 1))
-        return (last["licence"] == vote["licence"]) & (last["start"] - vote["start"] <= SLACK)
+        """In order, the last of enough places for one licence is near the first; equal starts count once."""
+        last, previous = F.get("votes", i + (AGREEING - 1)), F.get("votes", i - 1)
+        return ~previous.eqNullSafe(vote) & (last["licence"] == vote["licence"]) & (last["start"] - vote["start"] <= SLACK)
 
     lengths = _constant([len(licence.words) * 3 // 2 + 2 * SLACK for licence in licences])  # leaves room for added clauses
     keys, own_words = _constant([licence.keys for licence in licences]), _constant([sorted(set(licence.words)) for licence in licences])
@@ -113,7 +113,7 @@ def _with_licences(words: DataFrame, licences: tuple[Licence, ...], counts: dict
         own = F.element_at(own_words, found["licence"])
         return F.size(F.array_intersect(own, found["passage"])) / F.size(own)
 
-    candidates = voted.withColumn("candidates", F.array_distinct(F.filter("votes", agreed))).drop("votes")
+    candidates = voted.withColumn("candidates", F.filter("votes", agreed)).drop("votes")
     labels = F.array(*(F.lit(licence.label) for licence in licences))
     passages = F.transform("candidates", lambda v: F.struct(v["licence"].alias("licence"), passage(v).alias("passage")))
     checked = F.transform(F.filter(passages, has_keys), lambda f: F.struct(F.element_at(labels, f["licence"]).alias("label"), share(f).alias("share")))

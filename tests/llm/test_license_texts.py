@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from farebox.llm.license_scan import scan_licenses
 from farebox.llm.license_texts import BSD, LICENCES, MIT
@@ -49,3 +50,10 @@ def test_base_phrases_equal_a_plain_search(spark):
         assert (row["n_words"], row["n_base"]) == (len(words), len(places))
         assert (row["first_word"], row["last_word"]) == (min(starts, default=None), max(starts, default=None))
         assert row["base_labels"] == ",".join(sorted({label for _, label in places}))
+
+
+def test_a_long_list_of_licences_takes_linear_time(spark):
+    scanned(spark, [MIT])
+    began = time.monotonic()
+    assert scanned(spark, [MIT * 800])[0]["labels"] == "mit"
+    assert time.monotonic() - began < 60
