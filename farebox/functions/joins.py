@@ -1,5 +1,7 @@
 """Join and de-duplication building blocks.
 
+* ``dealt_by`` shuffles rows by key into many partitions that each fit in
+  memory, however well the rows pack.
 * ``distinct_trips`` collapses repeated trip rows (copies are exact) on a
   narrow projection, so the one shuffle it costs is keyed on the trip and
   cannot be skewed by a hot rider or route.
@@ -14,17 +16,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` shuffled by ``keys`` into all shuffle partitions that the session asks for.
+
+    Left to itself, Spark merges partitions up to a size on disk.  Ids and
+    dates pack into a few bytes there, so the rows of one merged partition
+    can take a gigabyte once a task holds them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def distinct_trips(trips: DataFrame, *columns: str) -> DataFrame:
     """One row per trip_id with the requested columns.
 
     Rows sharing a trip_id are exact copies, so ``distinct`` over a
     projection that includes trip_id keeps exactly one row per trip.
-    Copies are collapsed by a map-side partial aggregate before the
-    shuffle, so even a trip with a huge number of copies reaches its
-    reducer as one row per task; the shuffle is keyed on the trip's row,
-    so no rider or route can skew it."""
+    The shuffle is keyed on the trip, so no rider or route can skew it,
+    and a trip's copies take the room of one row."""
     wanted = ["trip_id"] + [c for c in columns if c != "trip_id"]
-    return trips.select(*wanted).distinct()
+    return dealt_by(trips.select(*wanted), "trip_id").distinct()
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str] | object, how: str = "inner") -> DataFrame:
