@@ -29,7 +29,7 @@ from farebox.functions.calendar import (
     time_period,
     weekday,
 )
-from farebox.functions.joins import distinct_trips, join_small
+from farebox.functions.joins import dealt_by, distinct_trips, join_small
 from farebox.functions.measures import ratio, total
 
 # Usage tiers: (label, exclusive lower bound on trips), highest first.
@@ -59,7 +59,7 @@ def trips_with_mode(trips: DataFrame, routes: DataFrame, modes: DataFrame, *colu
     """Distinct trips on routes of a known mode, with mode_id and mode_name."""
     rm = route_modes(routes.select("route_id", "mode_id"), modes).select("route_id", "mode_id", "mode_name")
     joined = join_small(trips.select("trip_id", "route_id", *[c for c in columns if c != "route_id"]), rm, "route_id")
-    return joined.select("trip_id", "mode_id", "mode_name", *columns).distinct()
+    return dealt_by(joined.select("trip_id", "mode_id", "mode_name", *columns), "trip_id").distinct()
 
 
 def mode_comparison(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:

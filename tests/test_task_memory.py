@@ -39,3 +39,9 @@ def test_distinct_trips_are_spread(spark, trips):
     found = distinct_trips(trips, "user_id")
     assert found.count() == 2000
     assert tasks(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_trips_with_mode_are_spread(spark, trips, network):
+    found = reports.trips_with_mode(trips, *network, "user_id")
+    assert found.count() == 2000
+    assert tasks(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
