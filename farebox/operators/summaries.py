@@ -7,9 +7,11 @@ additive, so the state also keeps trips per (rider, month, mode) and per
 (route, hour), and a route's first and last trip dates; merging those
 keeps every derived column equal to a full rebuild.
 
-All aggregations first collapse repeated trip rows with a shuffle keyed on
-the trip, then aggregate with map-side partial aggregation, so a hot rider
-or route reaches the reducers as one partial row per task.
+All aggregations first collapse repeated trip rows.  Route totals do so with
+a shuffle keyed on the trip and then aggregate with map-side partial
+aggregation, so a hot route reaches the reducers as one partial row per
+task.  Rider-months take one shuffle keyed on rider and month for both, so
+a hot rider is spread over the months.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.calendar import DEFAULT_UPSERT_CUTOFF, as_date, as_timestamp, months_before, ts_lit
-from farebox.functions.joins import distinct_trips, join_small
+from farebox.functions.joins import dealt_by, distinct_trips, join_small
 from farebox.functions.measures import TOTAL_TYPE, rounded_mean, rounded_mean_or_zero, total, total_or_zero
 from farebox.operators.reports import route_modes
 
@@ -70,6 +72,15 @@ def _with_mode_name(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> Da
     return join_small(trips, rm, "route_id", "left")
 
 
+def _trips_by_rider_month(trips: DataFrame, *columns: str) -> DataFrame:
+    """Distinct trips with their year and month in place of the date.
+
+    Rows are dealt by rider and month.  Copies of a trip meet there as well,
+    so one shuffle serves to collapse them and to add up rider-months."""
+    t = trips.select("trip_id", "user_id", "route_id", *_year_month(F.col("trip_date")), *columns)
+    return dealt_by(t, *RIDER_MONTH_KEY).distinct()
+
+
 def _best(count_col: Column, value_col: Column) -> Column:
     """Aggregate: the value with the largest count, the smallest value on ties."""
     return F.min(F.when(value_col.isNotNull(), F.struct((-count_col).alias("neg"), value_col.alias("v"))))
@@ -80,13 +91,15 @@ def monthly_summary_build(
 ) -> DataFrame:
     """Rider-month totals from all trips: trips, spend, distance (NULL adds
     0), average cost rounded half up and the most used mode."""
-    t = distinct_trips(trips, "user_id", "route_id", "trip_date", "fare_paid", "distance_traveled")
-    t = _with_mode_name(t, routes, modes)
-    out = t.groupBy("user_id", *_year_month(F.col("trip_date"))).agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        total("fare_paid").alias("total_spent"),
-        total_or_zero("distance_traveled").alias("total_distance"),
-        F.mode("mode_name", True).alias("most_used_mode"),
+    t = _with_mode_name(_trips_by_rider_month(trips, "fare_paid", "distance_traveled"), routes, modes)
+    by_mode = t.groupBy(*RIDER_MONTH_KEY, "mode_name").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("fare_paid").alias("spent"), F.sum("distance_traveled").alias("distance")
+    )
+    out = by_mode.groupBy(*RIDER_MONTH_KEY).agg(
+        F.sum("trips").alias("total_trips"),
+        total("spent").alias("total_spent"),
+        total_or_zero("distance").alias("total_distance"),
+        _best(F.col("trips"), F.col("mode_name")).getField("v").alias("most_used_mode"),
     )
     return out.select(
         *RIDER_MONTH_KEY,
@@ -110,12 +123,10 @@ def avg_trip_cost(summaries: DataFrame) -> DataFrame:
 
 def rider_month_mode_counts(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """Distinct trips per (user_id, year, month, mode_name) on routes of a known mode."""
-    t = distinct_trips(trips, "user_id", "route_id", "trip_date")
+    t = _trips_by_rider_month(trips)
     rm = route_modes(routes.select("route_id", "mode_id"), modes).select("route_id", "mode_name")
     t = join_small(t, rm, "route_id", "inner")
-    return t.groupBy("user_id", *_year_month(F.col("trip_date")), "mode_name").agg(
-        F.count(F.lit(1)).alias("trips")
-    )
+    return t.groupBy(*RIDER_MONTH_KEY, "mode_name").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def most_used_mode(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
@@ -132,8 +143,8 @@ def most_used_mode(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> Dat
 
 def route_hour_counts(trips: DataFrame) -> DataFrame:
     """Per (route_id, start hour): distinct trips, fares and trip-date range."""
-    t = distinct_trips(trips, "route_id", "trip_date", "start_time", "fare_paid")
-    return t.groupBy("route_id", F.hour("start_time").cast("int").alias("hour")).agg(
+    t = distinct_trips(trips.withColumn("hour", F.hour("start_time").cast("int")), "route_id", "trip_date", "hour", "fare_paid")
+    return t.groupBy("route_id", "hour").agg(
         F.count(F.lit(1)).alias("trips"),
         total("fare_paid").alias("revenue"),
         F.min("trip_date").alias("first_trip_date"),
@@ -207,9 +218,8 @@ def peak_usage_hour(trips: DataFrame) -> DataFrame:
 def rider_month_deltas(batch: DataFrame, routes: DataFrame, modes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Aggregate a batch of new trips into rider-month totals and
     rider-month-mode counts, ready to merge."""
-    t = distinct_trips(batch, "user_id", "route_id", "trip_date", "fare_paid", "distance_traveled")
-    t = _with_mode_name(t, routes, modes)
-    key = ["user_id", *_year_month(F.col("trip_date"))]
+    t = _with_mode_name(_trips_by_rider_month(batch, "fare_paid", "distance_traveled"), routes, modes)
+    key = RIDER_MONTH_KEY
     totals = t.groupBy(*key).agg(
         F.count(F.lit(1)).alias("total_trips"),
         total("fare_paid").alias("total_spent"),

@@ -15,30 +15,25 @@ from pyspark.sql import functions as F
 from farebox.functions.calendar import as_date, month_start
 from farebox.operators import reports, summaries
 from farebox.sources.schemas import TRIPS
-from farebox.sources.store import MONTHLY_TABLES, TripStore, month_key
-
-
-def summary_state(trips: DataFrame, routes: DataFrame, modes: DataFrame, now=None) -> dict[str, DataFrame]:
-    """Rider-month and route summary state built from ``trips``."""
-    hours = summaries.route_hour_counts(trips)
-    return {
-        "rider_months": summaries.monthly_summary_build(trips, routes, modes, now),
-        "rider_month_modes": summaries.rider_month_mode_counts(trips, routes, modes),
-        "route_hours": hours,
-        "route_state": summaries.route_state_from_hours(hours, now),
-    }
+from farebox.sources.store import TripStore, month_key
 
 
 def _write_all(store: TripStore, trips: DataFrame, routes: DataFrame, modes: DataFrame, now) -> tuple[dict, DataFrame]:
     """Write trips and freshly built summaries; returns the table entries
     and the written trips as read back."""
-    trip_months = store.write_months("trips", trips)
+    trip_months = store.write_months("trips", trips, gather=False)
     stored = store.spark.read.schema(TRIPS).parquet(*[f for v in trip_months.values() for f in v]) if trip_months else (
         store.read("trips")
     )
-    written: dict = {"trips": trip_months}
-    for name, df in summary_state(stored, routes, modes, now).items():
-        written[name] = store.write_months(name, df) if name in MONTHLY_TABLES else [store.write(name, df)]
+    hours = store.write("route_hours", summaries.route_hour_counts(stored))
+    route_state = summaries.route_state_from_hours(store.spark.read.parquet(hours), now)
+    written = {
+        "trips": trip_months,
+        "rider_months": store.write_months("rider_months", summaries.monthly_summary_build(stored, routes, modes, now)),
+        "rider_month_modes": store.write_months("rider_month_modes", summaries.rider_month_mode_counts(stored, routes, modes)),
+        "route_hours": [hours],
+        "route_state": [store.write("route_state", route_state)],
+    }
     return written, stored
 
 

@@ -210,13 +210,18 @@ class TripStore:
         df.select(*STORE_SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(folder)
         return folder
 
-    def write_months(self, name: str, df: DataFrame) -> dict[str, list[str]]:
+    def write_months(self, name: str, df: DataFrame, gather: bool = True) -> dict[str, list[str]]:
         """Write ``df`` into a fresh folder of monthly table ``name``, one
-        sub-folder per month, and return the sub-folder of each month."""
+        sub-folder per month, and return the sub-folder of each month.
+
+        ``gather`` shuffles the rows of a month together first, so that a
+        small ``df`` gives few files.  A whole table goes without: each task
+        has enough rows of every month."""
         folder = self.new_folder(name)
         keyed = df.select(*STORE_SCHEMAS[name].fieldNames(), MONTHLY_TABLES[name]().alias(MONTH_COLUMN))
-        # Rows of a month meet in as few tasks as their size allows, so files are few and of even size.
-        keyed = keyed.hint("rebalance", MONTH_COLUMN)
+        if gather:
+            # Rows of a month meet in as few tasks as their size allows, so files are few and of even size.
+            keyed = keyed.hint("rebalance", MONTH_COLUMN)
         keyed.write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(folder)
         out: dict[str, list[str]] = {}
         root = self._Path(folder)

@@ -45,3 +45,10 @@ def test_trips_with_mode_are_spread(spark, trips, network):
     found = reports.trips_with_mode(trips, *network, "user_id")
     assert found.count() == 2000
     assert tasks(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_rider_months_take_one_shuffle(trips, network):
+    built = summaries.monthly_summary_build(trips, *network)
+    assert {(r["total_trips"], r["total_spent"], r["most_used_mode"]) for r in built.collect()} == {(40, Decimal("100.00"), "1")}
+    plan = built._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning(user_id") == 1 and "Exchange hashpartitioning(trip_id" not in plan
