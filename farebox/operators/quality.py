@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.joins import join_small
+from farebox.functions.joins import dealt_by, join_small
 from farebox.functions.text import clean, feed_id, feed_id_valid, present
 from farebox.sources.schemas import (
     DOMAINS,
@@ -121,12 +121,12 @@ def _duplicates(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
 def stored_trip_ids(trips: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ids of ``wanted`` (column ``_id``) that are stored in ``trips``.
 
-    The store is only scanned: the wanted ids are broadcast into a
-    semi-join over its trip_id column when they are few, so the store is
+    The store is only scanned: the distinct wanted ids are broadcast into a
+    join over its trip_id column when they are few, so the store is
     never shuffled; otherwise both sides are shuffled on the id."""
     ids = wanted.select("_id").distinct()
     stored = trips.select(F.col("trip_id").alias("_id"))
-    return join_small(stored, ids, "_id", "left_semi").distinct()
+    return join_small(stored, ids, "_id").distinct()
 
 
 def feed_unique_violations(feed: DataFrame, trips: DataFrame) -> DataFrame:
@@ -152,12 +152,15 @@ def feed_unique_violations(feed: DataFrame, trips: DataFrame) -> DataFrame:
 
 def unique_check(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows sharing a key value that must be unique, every row of a
-    duplicated group reported; copies of a trip are one row."""
+    duplicated group reported; copies of a trip are one row.
+
+    Trip ids are shuffled once, for the copies and for the feed."""
+    tables = {**tables, "trips": dealt_by(tables["trips"].select("trip_id"), "trip_id")}
     parts = []
     for table, keys in UNIQUE_KEYS.items():
         for key in keys:
             parts.append(_duplicates(tables[table], table, key))
-    parts.append(feed_unique_violations(tables["trip_feed"], tables["trips"]))
+    parts.append(feed_unique_violations(tables["trip_feed"], tables["trips"].distinct()))
     return _union(parts)
 
 

@@ -47,6 +47,13 @@ def test_trips_with_mode_are_spread(spark, trips, network):
     assert tasks(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_unique_check_reads_trip_ids_spread(spark, trips):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()} | {"trips": trips}
+    found = quality.unique_check(tables)
+    assert found.count() == 2000
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rider_months_take_one_shuffle(trips, network):
     built = summaries.monthly_summary_build(trips, *network)
     assert {(r["total_trips"], r["total_spent"], r["most_used_mode"]) for r in built.collect()} == {(40, Decimal("100.00"), "1")}
