@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.calendar import as_timestamp, ts_lit
-from farebox.functions.joins import join_small
+from farebox.functions.joins import dealt_by, join_small
 from farebox.plans.merge import append_and_merge
 from farebox.sources.schemas import DEFAULTS, DOMAINS, FOREIGN_KEYS, LENGTH_LIMITS, REQUIRED, TRIPS
 from farebox.sources.store import TripStore
@@ -24,7 +24,7 @@ def with_defaults(trips: DataFrame, now=None) -> DataFrame:
 def stored_ids(store: TripStore, trips: DataFrame) -> DataFrame:
     """Ids of stored trips in the range of the given ones; Parquet statistics skip the files outside it."""
     low, high = trips.agg(F.min("trip_id"), F.max("trip_id")).first()
-    return store.read("trips").where(F.col("trip_id").between(low, high)).select("trip_id").distinct()
+    return dealt_by(store.read("trips").where(F.col("trip_id").between(low, high)).select("trip_id"), "trip_id").distinct()
 
 
 def checked_trips(trips: DataFrame, stored: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,7 +56,7 @@ def insert_trips(store: TripStore, trips: DataFrame, dimensions: Mapping[str, Da
     report is kept in the store's folder, so it does not change with later
     inserts."""
     store.begin()
-    new = with_defaults(trips.distinct(), now)
+    new = with_defaults(dealt_by(trips, "trip_id").distinct(), now)
     report = f"{store.new_folder('inserts')}"
     checked_trips(new, stored_ids(store, new), dimensions).write.mode("errorifexists").parquet(report)
     checked = store.spark.read.parquet(report)

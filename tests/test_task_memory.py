@@ -54,6 +54,13 @@ def test_unique_check_reads_trip_ids_spread(spark, trips):
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stored_ids_are_spread(spark, trips, network, tmp_path):
+    store = create_store(spark, str(tmp_path / "store"), trips, *network)
+    found = stored_ids(store, trips)
+    assert found.count() == 2000
+    assert tasks(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_rider_months_take_one_shuffle(trips, network):
     built = summaries.monthly_summary_build(trips, *network)
     assert {(r["total_trips"], r["total_spent"], r["most_used_mode"]) for r in built.collect()} == {(40, Decimal("100.00"), "1")}
