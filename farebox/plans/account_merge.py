@@ -10,7 +10,7 @@ from farebox.operators.accounts import account_links
 from farebox.plans.corrections import replace_trips
 from farebox.session import work_dir
 from farebox.sources.schemas import RIDERS, TRIPS
-from farebox.sources.store import TripStore
+from farebox.sources.store import MONTHLY_TABLES, TripStore
 
 
 def merge_accounts(store: TripStore, riders: DataFrame, routes: DataFrame, modes: DataFrame, now=None) -> DataFrame:
@@ -30,12 +30,17 @@ def merge_accounts(store: TripStore, riders: DataFrame, routes: DataFrame, modes
     merged = merged.withColumnRenamed("group_id", "user_id").checkpoint()
     left = riders.join(groups, "user_id", "left_anti").select(*RIDERS.fieldNames()).unionByName(merged.drop("merged_accounts"))
 
-    old = F.struct(*TRIPS.fieldNames())
-    given_up = groups.where("user_id != group_id")
-    changed = store.read("trips").join(given_up, "user_id").select(old.alias("old"), old.withField("user_id", F.col("group_id")).alias("new")).distinct().checkpoint()
-    changes = {"tables": {}} if changed.isEmpty() else replace_trips(store, changed, routes, modes, now)
+    # Few accounts are given up as a rule; kept apart, their size lets Spark leave the trips where they are.
+    given_up = store.keep("given_up_accounts", groups.where("user_id != group_id"))
+    month = MONTHLY_TABLES["trips"]().alias("month")
+    months = [r["month"] for r in store.read("trips").join(given_up, "user_id", "left_semi").select(month).distinct().collect()]
+    old, taken_over = F.struct(*TRIPS.fieldNames()), F.col("group_id").isNotNull()
+    trips = store.read_months("trips", months).join(given_up, "user_id", "left").select(
+        old.alias("old"), taken_over.alias("changed"), old.withField("user_id", F.col("group_id")).alias("new")
+    )
+    changes, _, new = replace_trips(store, trips, months, routes, modes, now)
     changes["tables"]["riders"] = [store.write("riders", left)]
     store.commit(info={"job": "account merge"}, **changes)
 
-    moved = changed.groupBy(F.col("new.user_id").alias("user_id")).agg(F.count(F.lit(1)).alias("moved_trips"))
+    moved = new.groupBy("user_id").agg(F.count_distinct("trip_id").alias("moved_trips"))
     return merged.join(moved, "user_id", "left").select("user_id", "merged_accounts", *values, F.coalesce("moved_trips", F.lit(0)).alias("moved_trips"))

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from farebox.operators import summaries
 from farebox.operators.summaries import RIDER_MONTH_KEY
-from farebox.session import work_dir
 from farebox.sources.schemas import TRIPS
 from farebox.sources.store import MONTHLY_TABLES, TripStore
 
 HOUR_KEY = ["route_id", "hour"]
+PART = "_part"
 
 
 def _negated(rows: DataFrame, *columns: str) -> DataFrame:
@@ -26,7 +26,7 @@ def _negated(rows: DataFrame, *columns: str) -> DataFrame:
 
 def _month_changes(store: TripStore, name: str, rows: DataFrame, months: list[str]) -> tuple[dict, list[str]]:
     """Write ``rows`` as the given months of a table; returns the new folders and the months left empty."""
-    written = store.write_months(name, rows)
+    written = store.write_months(name, rows, gather=False)
     return written, [m for m in months if m not in written]
 
 
@@ -55,18 +55,28 @@ def _route_hours(prior: DataFrame, old: DataFrame, new: DataFrame, stored: DataF
     )
 
 
-def replace_trips(store: TripStore, changed: DataFrame, routes: DataFrame, modes: DataFrame, now=None) -> dict:
-    """Write the store with each trip of ``changed`` as its ``new`` row instead of its ``old`` one, or without it if ``new`` is NULL.
+def replace_trips(store: TripStore, trips: DataFrame, months: list[str], routes: DataFrame, modes: DataFrame, now=None) -> tuple[dict, DataFrame, DataFrame]:
+    """Write the store with some trips of ``months`` replaced or removed.
 
-    Returns the arguments of the commit, so that the caller can publish its
-    own changes with it."""
-    old, new = changed.select("old.*"), changed.where("new is not null").select("new.*")
-    month = MONTHLY_TABLES["trips"]().alias("month")
-    months = [r["month"] for r in old.select(month).union(new.select(month)).distinct().collect()]  # bounded by the calendar
-    updates, drops = {}, {}
+    ``trips`` holds every stored trip of these months as ``old``; where
+    ``changed`` is true, ``new`` takes its place, or nothing if it is NULL.
+    One pass writes the trips that stay, those that go and those that come,
+    each apart.  Returns the arguments of the commit, so that the caller can
+    publish its own changes with it, and the trips that go and come."""
+    def row(side: str, part: str):
+        return F.struct(F.lit(part).alias(PART), *(F.col(f"{side}.{c}").alias(c) for c in TRIPS.fieldNames()))
+
+    rows = F.when(~F.col("changed"), F.array(row("old", "stays"))).when(F.col("new").isNull(), F.array(row("old", "goes")))
+    parts = store.write_month_parts("trips", trips.select(F.inline(rows.otherwise(F.array(row("old", "goes"), row("new", "comes"))))), PART)
+    stays, goes, comes = (parts.get(part, {}) for part in ("stays", "goes", "comes"))
+    old, new = store.read_written("trips", goes), store.read_written("trips", comes)
+    if not goes:
+        return {"tables": {}}, old, new
 
-    kept = store.read_months("trips", months).join(old.select("trip_id"), "trip_id", "left_anti")
-    updates["trips"], drops["trips"] = _month_changes(store, "trips", kept.unionByName(new), months)
+    before = store.month_paths("trips")
+    read, months = set(months), sorted({*goes, *comes})
+    folders = {m: (stays if m in read else before).get(m, []) + comes.get(m, []) for m in months}
+    updates, drops = {"trips": {m: f for m, f in folders.items() if f}}, {"trips": [m for m, f in folders.items() if not f]}
 
     on, on_modes = summaries.rider_month_deltas(new, routes, modes)
     off, off_modes = summaries.rider_month_deltas(old, routes, modes)
@@ -80,15 +90,13 @@ def replace_trips(store: TripStore, changed: DataFrame, routes: DataFrame, modes
     for name, rows in (("rider_months", rider_months.where("total_trips > 0")), ("rider_month_modes", mode_counts)):
         updates[name], drops[name] = _month_changes(store, name, rows, months)
 
-    folders = store.month_paths("trips") | updates["trips"]
-    paths = [f for m, part in folders.items() if m not in drops["trips"] for f in part]
-    stored = store.spark.read.schema(TRIPS).parquet(*paths) if paths else new.limit(0)
+    stored = store.read_written("trips", before | folders)
     hours = store.write("route_hours", _route_hours(store.read("route_hours"), old, new, stored))
     touched = old.select("route_id").union(new.select("route_id")).distinct()
     state = summaries.route_state_from_hours(store.spark.read.parquet(hours).join(touched, "route_id", "left_semi"), now)
     others = store.read("route_state").join(touched, "route_id", "left_anti")
     tables = {"route_hours": [hours], "route_state": [store.write("route_state", others.unionByName(state))]}
-    return {"tables": tables, "month_updates": updates, "month_drops": drops}
+    return {"tables": tables, "month_updates": updates, "month_drops": drops}, old, new
 
 
 def correct_trips(store: TripStore, corrections: DataFrame, routes: DataFrame, modes: DataFrame, now=None) -> DataFrame:
@@ -101,21 +109,26 @@ def correct_trips(store: TripStore, corrections: DataFrame, routes: DataFrame, m
     trip left or entered with their figures afterwards: zeros and no mode
     where no trip is left."""
     store.begin()
-    work_dir(store.spark)
     fields = TRIPS.fieldNames()
+    month = MONTHLY_TABLES["trips"]().alias("month")
+    content = F.xxhash64(*fields, *(F.col(c).isNull() for c in fields)).alias("content")
+    # Ids and hashes tell which months have trips to change; only these are read and written in full.
+    listed = corrections.select("trip_id", "withdrawn", content.alias("wanted"))
+    differing = store.read("trips").select("trip_id", month, content).join(listed, "trip_id").where("withdrawn or content != wanted")
+    months = [r["month"] for r in differing.select("month").distinct().collect()]  # bounded by the calendar
+
     wanted = corrections.select("trip_id", "withdrawn", F.struct(*fields).alias("new")).distinct()
-    stored = store.read("trips").select("trip_id", F.struct(*fields).alias("old"))
-    pairs = stored.join(wanted, "trip_id").distinct()
+    stored = store.read_months("trips", months).select("trip_id", F.struct(*fields).alias("old"))
     same = F.forall(F.array(*(F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in fields)), lambda equal: equal)
-    changed = pairs.where(F.col("withdrawn") | ~same).select("old", F.when(~F.col("withdrawn"), F.col("new")).alias("new")).checkpoint()
-    if not changed.isEmpty():
-        store.commit(info={"job": "corrections"}, **replace_trips(store, changed, routes, modes, now))
-
-    before, after = (
-        F.when(F.col(side).isNotNull(), F.struct(F.col(f"{side}.user_id"), F.year(f"{side}.trip_date").alias("year"), F.month(f"{side}.trip_date").alias("month")))
-        for side in ("old", "new")
-    )
-    moved = changed.where(~before.eqNullSafe(after)).select(F.explode(F.array_compact(F.array(before, after))).alias("k")).select("k.*").distinct()
+    changed = F.col("new").isNotNull() & F.coalesce(F.col("withdrawn") | ~same, F.lit(False))
+    trips = stored.join(wanted, "trip_id", "left").select("old", changed.alias("changed"), F.when(~F.col("withdrawn"), F.col("new")).alias("new"))
+    changes, old, new = replace_trips(store, trips, months, routes, modes, now)
+    if not old.isEmpty():
+        store.commit(info={"job": "corrections"}, **changes)
+
+    places = [t.select("trip_id", "user_id", F.year("trip_date").alias("year"), F.month("trip_date").alias("month"), F.lit(side).alias("side")) for side, t in enumerate((old, new))]
+    moved = places[0].union(places[1]).groupBy("trip_id", *RIDER_MONTH_KEY).agg(F.min("side").alias("first"), F.max("side").alias("last"))
+    moved = moved.where("first = last").select(*RIDER_MONTH_KEY).distinct()
     figures = moved.join(store.read("rider_months"), RIDER_MONTH_KEY, "left")
     zeros = {"total_trips": "bigint", "total_spent": "decimal(18,2)", "total_distance": "decimal(18,2)", "avg_trip_cost": "decimal(6,2)"}
     return figures.select(*RIDER_MONTH_KEY, *(F.coalesce(c, F.lit(0)).cast(kind).alias(c) for c, kind in zeros.items()), "most_used_mode")

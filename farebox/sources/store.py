@@ -193,6 +193,10 @@ class TripStore:
         """The committed content of table ``name`` (empty if it has none)."""
         return self._read_folders(name, self.paths(name))
 
+    def read_written(self, name: str, months: Mapping[str, list[str]]) -> DataFrame:
+        """Rows of monthly table ``name`` in folders that are written, but not yet committed."""
+        return self._read_folders(name, [f for k in sorted(months) for f in months[k]])
+
     def read_months(self, name: str, keys) -> DataFrame:
         """Only the given months of a monthly table; other months' files are not listed."""
         entry = self._entry(name)
@@ -223,6 +227,27 @@ class TripStore:
             # Rows of a month meet in as few tasks as their size allows, so files are few and of even size.
             keyed = keyed.hint("rebalance", MONTH_COLUMN)
         keyed.write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(folder)
+        return self._month_folders(folder)
+
+    def write_month_parts(self, name: str, df: DataFrame, part: str) -> dict[str, dict[str, list[str]]]:
+        """Write ``df`` in one pass as ``write_months`` does, but each value
+        of column ``part`` apart; returns the months of each value."""
+        folder = self.new_folder(name)
+        keyed = df.select(*STORE_SCHEMAS[name].fieldNames(), part, MONTHLY_TABLES[name]().alias(MONTH_COLUMN))
+        keyed.write.mode("errorifexists").partitionBy(part, MONTH_COLUMN).parquet(folder)
+        parts = [status.getPath().getName() for status in self._fs.listStatus(self._Path(folder)) if status.isDirectory()]
+        return {p.split("=", 1)[1]: self._month_folders(f"{folder}/{p}") for p in parts if p.startswith(part + "=")}
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` beside the tables and read it back.
+
+        It is then worked out once, and Spark knows its true size when it
+        chooses how to join it."""
+        folder = self.new_folder(name)
+        df.write.mode("errorifexists").parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def _month_folders(self, folder: str) -> dict[str, list[str]]:
         out: dict[str, list[str]] = {}
         root = self._Path(folder)
         if self._fs.exists(root):

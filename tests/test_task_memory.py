@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.joins import distinct_trips
 from farebox.operators import quality, reports, summaries
+from farebox.plans.corrections import correct_trips
 from farebox.plans.insert import stored_ids
 from farebox.plans.maintenance import create_store
 from farebox.sources.schemas import SCHEMAS, TRIPS
@@ -66,3 +67,10 @@ def test_rider_months_take_one_shuffle(trips, network):
     assert {(r["total_trips"], r["total_spent"], r["most_used_mode"]) for r in built.collect()} == {(40, Decimal("100.00"), "1")}
     plan = built._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert plan.count("Exchange hashpartitioning(user_id") == 1 and "Exchange hashpartitioning(trip_id" not in plan
+
+
+def test_replaced_trips_are_written_in_one_pass(trips, network, spark, tmp_path):
+    store = create_store(spark, str(tmp_path / "store"), trips, *network)
+    correct_trips(store, trips.where("trip_id < 100").withColumn("withdrawn", F.lit(True)), *network)
+    assert store.read("trips").select("trip_id").distinct().count() == 1900
+    assert all("_part=stays" in folder for folder in store.paths("trips"))
