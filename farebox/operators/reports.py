@@ -56,9 +56,12 @@ def route_modes(routes: DataFrame, modes: DataFrame) -> DataFrame:
 
 
 def trips_with_mode(trips: DataFrame, routes: DataFrame, modes: DataFrame, *columns: str) -> DataFrame:
-    """Distinct trips on routes of a known mode, with mode_id and mode_name."""
-    rm = route_modes(routes.select("route_id", "mode_id"), modes).select("route_id", "mode_id", "mode_name")
-    joined = join_small(trips.select("trip_id", "route_id", *[c for c in columns if c != "route_id"]), rm, "route_id")
+    """Distinct trips on routes of a known mode, with mode_id and mode_name.
+
+    Routes and modes are joined one after the other: Spark takes the join of
+    both for a large table, and would shuffle the trips for it."""
+    joined = join_small(trips.select("trip_id", "route_id", *[c for c in columns if c != "route_id"]), routes.select("route_id", "mode_id"), "route_id")
+    joined = join_small(joined, modes.select("mode_id", "mode_name"), "mode_id")
     return dealt_by(joined.select("trip_id", "mode_id", "mode_name", *columns), "trip_id").distinct()
 
 
@@ -132,14 +135,20 @@ def revenue_trends(trips: DataFrame, as_of: dt.date | str | None = None, months:
 
 def rider_activity(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Lifetime activity per user_id occurring in trips: trips, spend,
-    distinct modes of the trips' routes and distinct active months."""
-    t = distinct_trips(trips, "user_id", "route_id", "fare_paid", "trip_date")
-    t = join_small(t, routes.select("route_id", "mode_id"), "route_id", "left")
-    return t.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        total("fare_paid").alias("total_spent"),
-        F.count_distinct("mode_id").alias("modes_used"),
-        F.count_distinct(month_start(F.col("trip_date"))).alias("active_months"),
+    distinct modes of the trips' routes and distinct active months.
+
+    Trips are dealt by rider and month, where copies meet as well, so only
+    one row per rider-month is shuffled again."""
+    t = trips.select("trip_id", "user_id", "route_id", "fare_paid", month_start(F.col("trip_date")).alias("month"))
+    t = join_small(dealt_by(t, "user_id", "month").distinct(), routes.select("route_id", "mode_id"), "route_id", "left")
+    months = t.groupBy("user_id", "month").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("fare_paid").alias("spent"), F.collect_set("mode_id").alias("modes")
+    )
+    return months.groupBy("user_id").agg(
+        F.sum("trips").alias("total_trips"),
+        total("spent").alias("total_spent"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("modes")))).cast("bigint").alias("modes_used"),
+        F.count("month").alias("active_months"),
     )
 
 

@@ -170,6 +170,9 @@ def publish_views(
         df = views[name]
         df.createOrReplaceTempView(name)
         if path is not None:
+            if name == "v_tableau_kpi_summary" and extract_format == "parquet":
+                # The KPIs are those of the trip fact, which has just been written.
+                df = reports.kpi_summary(spark.read.parquet(f"{path.rstrip('/')}/v_tableau_master_data"))
             df.write.mode("errorifexists").format(extract_format).save(f"{path.rstrip('/')}/{name}")
             counts.append((name, spark.read.format(extract_format).load(f"{path.rstrip('/')}/{name}").count()))
         else:

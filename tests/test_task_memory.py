@@ -74,3 +74,9 @@ def test_replaced_trips_are_written_in_one_pass(trips, network, spark, tmp_path)
     correct_trips(store, trips.where("trip_id < 100").withColumn("withdrawn", F.lit(True)), *network)
     assert store.read("trips").select("trip_id").distinct().count() == 1900
     assert all("_part=stays" in folder for folder in store.paths("trips"))
+
+
+def test_rider_activity_does_not_multiply_rows(trips, network):
+    found = reports.rider_activity(trips, network[0])
+    assert {(r["total_trips"], r["total_spent"], r["modes_used"], r["active_months"]) for r in found.collect()} == {(40, Decimal("100.00"), 1, 1)}
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
