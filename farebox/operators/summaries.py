@@ -86,16 +86,32 @@ def _best(count_col: Column, value_col: Column) -> Column:
     return F.min(F.when(value_col.isNotNull(), F.struct((-count_col).alias("neg"), value_col.alias("v"))))
 
 
+def rider_month_parts(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
+    """Distinct trips, spend and distance per (user_id, year, month, mode_name); the mode is NULL where it is unknown."""
+    t = _with_mode_name(_trips_by_rider_month(trips, "fare_paid", "distance_traveled"), routes, modes)
+    return t.groupBy(*RIDER_MONTH_KEY, "mode_name").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("fare_paid").alias("spent"), F.sum("distance_traveled").alias("distance")
+    )
+
+
+def deltas_from_parts(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rider_month_parts`` as ``merge_rider_months`` takes them: a
+    rider-month's totals come in one row per mode, which the merge adds up."""
+    totals = parts.select(
+        *RIDER_MONTH_KEY,
+        F.col("trips").alias("total_trips"),
+        F.col("spent").cast(TOTAL_TYPE).alias("total_spent"),
+        F.coalesce("distance", F.lit(0)).cast(TOTAL_TYPE).alias("total_distance"),
+    )
+    return totals, parts.where(F.col("mode_name").isNotNull()).select(*RIDER_MONTH_KEY, "mode_name", "trips")
+
+
 def monthly_summary_build(
     trips: DataFrame, routes: DataFrame, modes: DataFrame, now: dt.datetime | str | None = None
 ) -> DataFrame:
     """Rider-month totals from all trips: trips, spend, distance (NULL adds
     0), average cost rounded half up and the most used mode."""
-    t = _with_mode_name(_trips_by_rider_month(trips, "fare_paid", "distance_traveled"), routes, modes)
-    by_mode = t.groupBy(*RIDER_MONTH_KEY, "mode_name").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("fare_paid").alias("spent"), F.sum("distance_traveled").alias("distance")
-    )
-    out = by_mode.groupBy(*RIDER_MONTH_KEY).agg(
+    out = rider_month_parts(trips, routes, modes).groupBy(*RIDER_MONTH_KEY).agg(
         F.sum("trips").alias("total_trips"),
         total("spent").alias("total_spent"),
         total_or_zero("distance").alias("total_distance"),
@@ -265,6 +281,7 @@ def merge_rider_months(
     modes_all = (
         prior_modes.select(*RIDER_MONTH_KEY, "mode_name", "trips")
         .unionByName(delta_modes.select(*RIDER_MONTH_KEY, "mode_name", "trips"))
+        .repartition(*RIDER_MONTH_KEY)  # one shuffle for the counts and for the most used mode
         .groupBy(*RIDER_MONTH_KEY, "mode_name")
         .agg(F.sum("trips").cast("bigint").alias("trips"))
         .where("trips > 0")  # corrections take trips off

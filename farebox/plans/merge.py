@@ -28,10 +28,12 @@ def append_and_merge(
     modes: DataFrame,
     keep: Sequence[str] = (RIDER_MONTHS, ROUTES),
     now=None,
+    gather: bool = True,
 ) -> tuple[dict, int]:
     """Write ``new_trips`` and the merged summaries into fresh folders.
+    ``gather`` is that of ``write_months`` for the new trips.
     Returns the commit arguments and the number of rows appended."""
-    trip_months = store.write_months("trips", new_trips)
+    trip_months = store.write_months("trips", new_trips, gather)
     if not trip_months:
         return {}, 0
     appended = store.spark.read.schema(TRIPS).parquet(*[f for v in trip_months.values() for f in v])
@@ -40,7 +42,9 @@ def append_and_merge(
     tables: dict = {}
     if RIDER_MONTHS in keep:
         touched = sorted(trip_months)
-        delta, delta_modes = summaries.rider_month_deltas(appended, routes, modes)
+        delta, delta_modes = summaries.deltas_from_parts(
+            store.keep("rider_month_parts", summaries.rider_month_parts(appended, routes, modes))
+        )
         months, month_modes = summaries.merge_rider_months(
             store.read_months("rider_months", touched),
             store.read_months("rider_month_modes", touched),

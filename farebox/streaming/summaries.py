@@ -26,10 +26,11 @@ def unseen_trips(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct trips of ``batch`` whose trip_id is not yet stored.
 
     The stored side is only scanned for the batch's ids (see
-    ``stored_trip_ids``), so the store is never shuffled for a small batch."""
-    fresh = batch.distinct().withColumn("_id", F.col("trip_id"))
-    known = stored_trip_ids(stored, fresh.select("_id"))
-    return fresh.join(known, "_id", "left_anti").drop("_id")
+    ``stored_trip_ids``), so the store is never shuffled for a small batch.
+    Copies meet by trip_id, where stored ids are looked up as well."""
+    fresh = batch.repartition("trip_id").distinct()
+    known = stored_trip_ids(stored, batch.select(F.col("trip_id").alias("_id")))
+    return fresh.join(known, fresh["trip_id"] == known["_id"], "left_anti")
 
 
 def merge_trip_batch(
@@ -49,7 +50,8 @@ def merge_trip_batch(
     key = MONTHLY_TABLES["trips"]()
     months = [r[0] for r in batch.select(key.alias("k")).distinct().collect()]
     new = unseen_trips(batch, store.read_months("trips", months))
-    changes, count = append_and_merge(store, new, routes, modes, keep, now)
+    # Spark merges the partitions of a small batch, so each month gets few files without another shuffle.
+    changes, count = append_and_merge(store, new, routes, modes, keep, now, gather=False)
     if count == 0:
         return 0
     store.commit(changes.get("tables"), {"job": "stream", **(info or {})}, month_updates=changes.get("month_updates"))

@@ -14,6 +14,7 @@ from farebox.plans.corrections import correct_trips
 from farebox.plans.insert import stored_ids
 from farebox.plans.maintenance import create_store
 from farebox.sources.schemas import SCHEMAS, TRIPS
+from farebox.streaming.summaries import unseen_trips
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +81,9 @@ def test_rider_activity_does_not_multiply_rows(trips, network):
     found = reports.rider_activity(trips, network[0])
     assert {(r["total_trips"], r["total_spent"], r["modes_used"], r["active_months"]) for r in found.collect()} == {(40, Decimal("100.00"), 1, 1)}
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_new_trips_are_shuffled_once_by_id(trips):
+    found = unseen_trips(trips, trips.where("trip_id < 500"))
+    assert found.count() == 1500 and found.columns == trips.columns
+    assert "REPARTITION_BY_COL" in found._jdf.queryExecution().executedPlan().toString()
