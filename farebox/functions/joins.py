@@ -2,6 +2,8 @@
 
 * ``dealt_by`` shuffles rows by key into many partitions that each fit in
   memory, however well the rows pack.
+* ``ranged_by`` does so by ranges of the key, so that rows of one month lie
+  in few partitions and can be written by month as they are.
 * ``distinct_trips`` collapses repeated trip rows (copies are exact) on a
   narrow projection, so the one shuffle it costs is keyed on the trip and
   cannot be skewed by a hot rider or route.
@@ -25,6 +27,11 @@ def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def ranged_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` shuffled by ranges of ``keys`` into as many partitions as ``dealt_by`` makes."""
+    return rows.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def distinct_trips(trips: DataFrame, *columns: str) -> DataFrame:
     """One row per trip_id with the requested columns.
 

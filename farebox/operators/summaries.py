@@ -7,11 +7,11 @@ additive, so the state also keeps trips per (rider, month, mode) and per
 (route, hour), and a route's first and last trip dates; merging those
 keeps every derived column equal to a full rebuild.
 
-All aggregations first collapse repeated trip rows.  Route totals do so with
-a shuffle keyed on the trip and then aggregate with map-side partial
-aggregation, so a hot route reaches the reducers as one partial row per
-task.  Rider-months take one shuffle keyed on rider and month for both, so
-a hot rider is spread over the months.
+All aggregations first collapse repeated trip rows.  Route hours do so with
+a shuffle keyed on route, hour and year, so a hot route is spread over
+these, and little is left to add up afterwards.  Rider-months take one
+shuffle keyed on rider and month for both, so a hot rider is spread over
+the months.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.calendar import DEFAULT_UPSERT_CUTOFF, as_date, as_timestamp, months_before, ts_lit
-from farebox.functions.joins import dealt_by, distinct_trips, join_small
+from farebox.functions.joins import dealt_by, distinct_trips, join_small, ranged_by
 from farebox.functions.measures import TOTAL_TYPE, rounded_mean, rounded_mean_or_zero, total, total_or_zero
 from farebox.operators.reports import route_modes
 
 RIDER_MONTH_KEY = ["user_id", "year", "month"]
+MONTH_ORDER = ["year", "month", "user_id"]
 
 SUMMARY_COLUMNS = [
     "user_id",
@@ -72,13 +73,14 @@ def _with_mode_name(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> Da
     return join_small(trips, rm, "route_id", "left")
 
 
-def _trips_by_rider_month(trips: DataFrame, *columns: str) -> DataFrame:
+def _trips_by_rider_month(trips: DataFrame, *columns: str, by_range: bool = False) -> DataFrame:
     """Distinct trips with their year and month in place of the date.
 
-    Rows are dealt by rider and month.  Copies of a trip meet there as well,
-    so one shuffle serves to collapse them and to add up rider-months."""
+    Rows are dealt by rider and month, or by ranges of month and rider.
+    Copies of a trip meet there as well, so one shuffle serves to collapse
+    them and to add up rider-months."""
     t = trips.select("trip_id", "user_id", "route_id", *_year_month(F.col("trip_date")), *columns)
-    return dealt_by(t, *RIDER_MONTH_KEY).distinct()
+    return (ranged_by(t, *MONTH_ORDER) if by_range else dealt_by(t, *RIDER_MONTH_KEY)).distinct()
 
 
 def _best(count_col: Column, value_col: Column) -> Column:
@@ -86,9 +88,9 @@ def _best(count_col: Column, value_col: Column) -> Column:
     return F.min(F.when(value_col.isNotNull(), F.struct((-count_col).alias("neg"), value_col.alias("v"))))
 
 
-def rider_month_parts(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
+def rider_month_parts(trips: DataFrame, routes: DataFrame, modes: DataFrame, by_range: bool = False) -> DataFrame:
     """Distinct trips, spend and distance per (user_id, year, month, mode_name); the mode is NULL where it is unknown."""
-    t = _with_mode_name(_trips_by_rider_month(trips, "fare_paid", "distance_traveled"), routes, modes)
+    t = _with_mode_name(_trips_by_rider_month(trips, "fare_paid", "distance_traveled", by_range=by_range), routes, modes)
     return t.groupBy(*RIDER_MONTH_KEY, "mode_name").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("fare_paid").alias("spent"), F.sum("distance_traveled").alias("distance")
     )
@@ -106,16 +108,36 @@ def deltas_from_parts(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return totals, parts.where(F.col("mode_name").isNotNull()).select(*RIDER_MONTH_KEY, "mode_name", "trips")
 
 
+def _mode_list() -> Column:
+    """Aggregate: the trips of each known mode."""
+    known = F.col("mode_name").isNotNull() & (F.col("trips") > 0)  # corrections take trips off
+    return F.collect_list(F.when(known, F.struct("mode_name", "trips")))
+
+
+def rider_months_with_modes(
+    trips: DataFrame, routes: DataFrame, modes: DataFrame, now: dt.datetime | str | None = None, by_range: bool = True
+) -> DataFrame:
+    """``monthly_summary_build`` with the trips of each mode in the list
+    ``modes``, from one shuffle.  It leaves the rows in order of months, to
+    be written, or else dealt by rider-month, to be joined."""
+    return _summary_of_parts(rider_month_parts(trips, routes, modes, by_range), now, _mode_list().alias("modes"))
+
+
 def monthly_summary_build(
     trips: DataFrame, routes: DataFrame, modes: DataFrame, now: dt.datetime | str | None = None
 ) -> DataFrame:
     """Rider-month totals from all trips: trips, spend, distance (NULL adds
     0), average cost rounded half up and the most used mode."""
-    out = rider_month_parts(trips, routes, modes).groupBy(*RIDER_MONTH_KEY).agg(
+    return _summary_of_parts(rider_month_parts(trips, routes, modes), now)
+
+
+def _summary_of_parts(parts: DataFrame, now: dt.datetime | str | None, *more: Column) -> DataFrame:
+    out = parts.groupBy(*RIDER_MONTH_KEY).agg(
         F.sum("trips").alias("total_trips"),
         total("spent").alias("total_spent"),
         total_or_zero("distance").alias("total_distance"),
         _best(F.col("trips"), F.col("mode_name")).getField("v").alias("most_used_mode"),
+        *more,
     )
     return out.select(
         *RIDER_MONTH_KEY,
@@ -125,6 +147,7 @@ def monthly_summary_build(
         rounded_mean_or_zero(F.col("total_spent"), F.col("total_trips")).alias("avg_trip_cost"),
         "most_used_mode",
         ts_lit(as_timestamp(now)).alias("last_updated"),
+        *out.columns[len(RIDER_MONTH_KEY) + 4 :],
     )
 
 
@@ -158,8 +181,13 @@ def most_used_mode(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> Dat
 
 
 def route_hour_counts(trips: DataFrame) -> DataFrame:
-    """Per (route_id, start hour): distinct trips, fares and trip-date range."""
-    t = distinct_trips(trips.withColumn("hour", F.hour("start_time").cast("int")), "route_id", "trip_date", "hour", "fare_paid")
+    """Per (route_id, start hour): distinct trips, fares and trip-date range.
+
+    Copies of a trip share its route, hour and year.  Dealt by these, most
+    trips of a route and hour are added up where their copies are dropped,
+    and only sums go through the second shuffle."""
+    hour, year = F.hour("start_time").cast("int").alias("hour"), F.year("trip_date").alias("year")
+    t = dealt_by(trips.select("trip_id", "route_id", "trip_date", hour, year, "fare_paid"), "route_id", "hour", "year").distinct()
     return t.groupBy("route_id", "hour").agg(
         F.count(F.lit(1)).alias("trips"),
         total("fare_paid").alias("revenue"),
@@ -265,75 +293,61 @@ def summaries_from_parts(totals: DataFrame, mode_counts: DataFrame, now: dt.date
     )
 
 
-def merge_rider_months(
+def merged_rider_months(
     prior: DataFrame,
     prior_modes: DataFrame,
     delta: DataFrame,
     delta_modes: DataFrame,
     now: dt.datetime | str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Merge batch aggregates into the rider-month state.
+) -> DataFrame:
+    """Merge batch aggregates into the rider-month state, in one shuffle.
 
     Rider-months in the batch get the batch's counts and sums added (or
     start from zero), their average and most used mode recomputed over all
     their trips and ``last_updated = now``; other rider-months keep their
-    row unchanged.  Returns the new summaries and mode counts."""
-    modes_all = (
-        prior_modes.select(*RIDER_MONTH_KEY, "mode_name", "trips")
-        .unionByName(delta_modes.select(*RIDER_MONTH_KEY, "mode_name", "trips"))
-        .repartition(*RIDER_MONTH_KEY)  # one shuffle for the counts and for the most used mode
-        .groupBy(*RIDER_MONTH_KEY, "mode_name")
-        .agg(F.sum("trips").cast("bigint").alias("trips"))
-        .where("trips > 0")  # corrections take trips off
+    row unchanged.  Rows come in order of months, with the trips of each
+    mode in the list ``modes``; ``total_trips`` is NULL where there are only such."""
+    totals = prior.select(*SUMMARY_COLUMNS, F.lit(False).alias("touched")).unionByName(
+        delta.select(*RIDER_MONTH_KEY, "total_trips", "total_spent", "total_distance", F.lit(True).alias("touched")),
+        allowMissingColumns=True,
     )
-    best_mode = modes_all.groupBy(*RIDER_MONTH_KEY).agg(
-        _best(F.col("trips"), F.col("mode_name")).getField("v").alias("_best_mode")
+    counts = prior_modes.select(*RIDER_MONTH_KEY, "mode_name", "trips").unionByName(
+        delta_modes.select(*RIDER_MONTH_KEY, "mode_name", "trips")
     )
-    no_ts = F.lit(None).cast("timestamp_ntz")
-    stacked = prior.select(
-        *RIDER_MONTH_KEY,
-        "total_trips",
-        "total_spent",
-        "total_distance",
-        "avg_trip_cost",
-        "most_used_mode",
-        "last_updated",
-        F.lit(False).alias("_touched"),
-    ).unionByName(
-        delta.select(
-            *RIDER_MONTH_KEY,
-            "total_trips",
-            "total_spent",
-            "total_distance",
-            F.lit(None).cast("decimal(6,2)").alias("avg_trip_cost"),
-            F.lit(None).cast("string").alias("most_used_mode"),
-            no_ts.alias("last_updated"),
-            F.lit(True).alias("_touched"),
-        )
+    sums = [("trips", "bigint"), ("total_trips", "bigint"), ("total_spent", TOTAL_TYPE), ("total_distance", TOTAL_TYPE)]
+    kept = ["avg_trip_cost", "most_used_mode", "last_updated", "touched"]
+    stacked = totals.unionByName(counts, allowMissingColumns=True).repartitionByRange(*MONTH_ORDER)
+    by_mode = stacked.groupBy(*MONTH_ORDER, "mode_name").agg(
+        *(F.sum(c).cast(kind).alias(c) for c, kind in sums), *(F.max(c).alias(c) for c in kept)
     )
-    merged = stacked.groupBy(*RIDER_MONTH_KEY).agg(
-        F.sum("total_trips").cast("bigint").alias("total_trips"),
-        F.sum("total_spent").cast(TOTAL_TYPE).alias("total_spent"),
-        F.sum("total_distance").cast(TOTAL_TYPE).alias("total_distance"),
-        F.max("avg_trip_cost").alias("_prior_avg"),
-        F.max("most_used_mode").alias("_prior_mode"),
-        F.max("last_updated").alias("_prior_ts"),
-        F.max("_touched").alias("_touched"),
+    merged = by_mode.groupBy(*MONTH_ORDER).agg(
+        *(F.max(c).alias(c) for c in ("total_trips", "total_spent", "total_distance", *kept)),
+        _best(F.when(F.col("trips") > 0, F.col("trips")), F.when(F.col("trips") > 0, F.col("mode_name"))).getField("v").alias("best_mode"),
+        _mode_list().alias("modes"),
     )
-    merged = merged.join(best_mode, RIDER_MONTH_KEY, "left")
-    touched = F.col("_touched")
-    summaries = merged.select(
+    touched = F.col("touched")
+    return merged.select(
         *RIDER_MONTH_KEY,
         "total_trips",
         "total_spent",
         "total_distance",
-        F.when(touched, rounded_mean_or_zero(F.col("total_spent"), F.col("total_trips")))
-        .otherwise(F.col("_prior_avg"))
-        .alias("avg_trip_cost"),
-        F.when(touched, F.col("_best_mode")).otherwise(F.col("_prior_mode")).alias("most_used_mode"),
-        F.when(touched, ts_lit(as_timestamp(now))).otherwise(F.col("_prior_ts")).alias("last_updated"),
+        F.when(touched, rounded_mean_or_zero(F.col("total_spent"), F.col("total_trips"))).otherwise(F.col("avg_trip_cost")).alias("avg_trip_cost"),
+        F.when(touched, F.col("best_mode")).otherwise(F.col("most_used_mode")).alias("most_used_mode"),
+        F.when(touched, ts_lit(as_timestamp(now))).otherwise(F.col("last_updated")).alias("last_updated"),
+        "modes",
     )
-    return summaries, modes_all
+
+
+def merge_rider_months(
+    prior: DataFrame,
+    prior_modes: DataFrame,
+    delta: DataFrame,
+    delta_modes: DataFrame,
+    now: dt.datetime | str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """``merged_rider_months`` as two tables: the new summaries and mode counts."""
+    merged = merged_rider_months(prior, prior_modes, delta, delta_modes, now)
+    return merged.where("total_trips is not null").drop("modes"), merged.select(*RIDER_MONTH_KEY, F.inline("modes"))
 
 
 def route_deltas(batch: DataFrame) -> DataFrame:

@@ -24,12 +24,6 @@ def _negated(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({c: (-F.col(c)).cast(rows.schema[c].dataType) for c in columns})
 
 
-def _month_changes(store: TripStore, name: str, rows: DataFrame, months: list[str]) -> tuple[dict, list[str]]:
-    """Write ``rows`` as the given months of a table; returns the new folders and the months left empty."""
-    written = store.write_months(name, rows, gather=False)
-    return written, [m for m in months if m not in written]
-
-
 def _route_hours(prior: DataFrame, old: DataFrame, new: DataFrame, stored: DataFrame) -> DataFrame:
     """Trips per route and hour with ``old`` ones taken off and ``new`` ones added.
 
@@ -78,17 +72,14 @@ def replace_trips(store: TripStore, trips: DataFrame, months: list[str], routes:
     folders = {m: (stays if m in read else before).get(m, []) + comes.get(m, []) for m in months}
     updates, drops = {"trips": {m: f for m, f in folders.items() if f}}, {"trips": [m for m, f in folders.items() if not f]}
 
-    on, on_modes = summaries.rider_month_deltas(new, routes, modes)
-    off, off_modes = summaries.rider_month_deltas(old, routes, modes)
-    rider_months, mode_counts = summaries.merge_rider_months(
-        store.read_months("rider_months", months),
-        store.read_months("rider_month_modes", months),
-        on.unionByName(_negated(off, "total_trips", "total_spent", "total_distance")),
-        on_modes.unionByName(_negated(off_modes, "trips")),
-        now,
+    on, off = (summaries.rider_month_parts(rows, routes, modes) for rows in (new, old))
+    parts = store.keep("rider_month_parts", on.unionByName(_negated(off, "trips", "spent", "distance")))
+    rider_months = summaries.merged_rider_months(
+        store.read_months("rider_months", months), store.read_months("rider_month_modes", months), *summaries.deltas_from_parts(parts), now
     )
-    for name, rows in (("rider_months", rider_months.where("total_trips > 0")), ("rider_month_modes", mode_counts)):
-        updates[name], drops[name] = _month_changes(store, name, rows, months)
+    left = rider_months.withColumn("total_trips", F.when(F.col("total_trips") > 0, F.col("total_trips")))
+    for name, written in store.write_rider_months(left).items():
+        updates[name], drops[name] = written, [m for m in months if m not in written]
 
     stored = store.read_written("trips", before | folders)
     hours = store.write("route_hours", _route_hours(store.read("route_hours"), old, new, stored))
@@ -118,10 +109,9 @@ def correct_trips(store: TripStore, corrections: DataFrame, routes: DataFrame, m
     months = [r["month"] for r in differing.select("month").distinct().collect()]  # bounded by the calendar
 
     wanted = corrections.select("trip_id", "withdrawn", F.struct(*fields).alias("new")).distinct()
-    stored = store.read_months("trips", months).select("trip_id", F.struct(*fields).alias("old"))
     same = F.forall(F.array(*(F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in fields)), lambda equal: equal)
     changed = F.col("new").isNotNull() & F.coalesce(F.col("withdrawn") | ~same, F.lit(False))
-    trips = stored.join(wanted, "trip_id", "left").select("old", changed.alias("changed"), F.when(~F.col("withdrawn"), F.col("new")).alias("new"))
+    trips = store.read_months("trips", months).join(wanted, "trip_id", "left").withColumn("old", F.struct(*fields)).select("old", changed.alias("changed"), F.when(~F.col("withdrawn"), F.col("new")).alias("new"))
     changes, old, new = replace_trips(store, trips, months, routes, modes, now)
     if not old.isEmpty():
         store.commit(info={"job": "corrections"}, **changes)

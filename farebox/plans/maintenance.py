@@ -29,8 +29,7 @@ def _write_all(store: TripStore, trips: DataFrame, routes: DataFrame, modes: Dat
     route_state = summaries.route_state_from_hours(store.spark.read.parquet(hours), now)
     written = {
         "trips": trip_months,
-        "rider_months": store.write_months("rider_months", summaries.monthly_summary_build(stored, routes, modes, now)),
-        "rider_month_modes": store.write_months("rider_month_modes", summaries.rider_month_mode_counts(stored, routes, modes)),
+        **store.write_rider_months(summaries.rider_months_with_modes(stored, routes, modes, now)),
         "route_hours": [hours],
         "route_state": [store.write("route_state", route_state)],
     }

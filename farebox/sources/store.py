@@ -234,6 +234,30 @@ class TripStore:
         of column ``part`` apart; returns the months of each value."""
         folder = self.new_folder(name)
         keyed = df.select(*STORE_SCHEMAS[name].fieldNames(), part, MONTHLY_TABLES[name]().alias(MONTH_COLUMN))
+        return self._write_parts(keyed, part, folder)
+
+    def write_rider_months(self, df: DataFrame) -> dict[str, dict[str, list[str]]]:
+        """Write the tables ``rider_months`` and ``rider_month_modes`` in one pass.
+
+        ``df`` has the columns of the first and the list ``modes`` with
+        ``mode_name`` and ``trips``, in order of months, so that files are
+        few.  Where ``total_trips`` is NULL, only the modes are written.
+        Returns the months of each table."""
+        key = ["user_id", "year", "month"]
+        fields = [f for name in ("rider_months", "rider_month_modes") for f in STORE_SCHEMAS[name] if f.name not in key]
+
+        def row(table: str, values: dict):
+            columns = (values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields)
+            return F.struct(F.lit(table).alias("_table"), *columns)
+
+        summary = row("rider_months", {c: F.col(c) for c in df.columns if c != "modes"})
+        counts = F.transform("modes", lambda m: row("rider_month_modes", {"mode_name": m["mode_name"], "trips": m["trips"]}))
+        rows = df.select(*key, F.inline(F.concat(F.array(summary), counts))).where("_table != 'rider_months' or total_trips is not null")
+        keyed = rows.withColumn(MONTH_COLUMN, MONTHLY_TABLES["rider_months"]())
+        parts = self._write_parts(keyed, "_table", self.new_folder("rider_months"))
+        return {name: parts.get(name, {}) for name in ("rider_months", "rider_month_modes")}
+
+    def _write_parts(self, keyed: DataFrame, part: str, folder: str) -> dict[str, dict[str, list[str]]]:
         keyed.write.mode("errorifexists").partitionBy(part, MONTH_COLUMN).parquet(folder)
         parts = [status.getPath().getName() for status in self._fs.listStatus(self._Path(folder)) if status.isDirectory()]
         return {p.split("=", 1)[1]: self._month_folders(f"{folder}/{p}") for p in parts if p.startswith(part + "=")}

@@ -70,6 +70,26 @@ def test_rider_months_take_one_shuffle(trips, network):
     assert plan.count("Exchange hashpartitioning(user_id") == 1 and "Exchange hashpartitioning(trip_id" not in plan
 
 
+def written_together(store) -> bool:
+    """Whether each month's rider-months and their modes were written in one pass."""
+    months, modes = ({f.split("/_table=")[0] for f in store.paths(name)} for name in ("rider_months", "rider_month_modes"))
+    return months == modes and not any("_month=" in folder for folder in months)
+
+
+def test_rider_months_and_modes_are_written_in_one_pass(trips, network, spark, tmp_path):
+    store = create_store(spark, str(tmp_path / "store"), trips, *network)
+    assert written_together(store)
+    correct_trips(store, trips.where("trip_id < 50").withColumn("withdrawn", F.lit(True)), *network)
+    assert store.read("rider_month_modes").agg(F.sum("trips")).first()[0] == 1950 and written_together(store)
+
+
+def test_route_hours_add_up_trips_where_copies_meet(trips, spark, tmp_path):
+    trips.write.parquet(str(tmp_path / "trips"))
+    found = summaries.route_hour_counts(spark.read.schema(TRIPS).parquet(str(tmp_path / "trips")))
+    assert [(r["trips"], r["revenue"]) for r in found.collect()] == [(2000, Decimal("5000.00"))]
+    assert "Exchange hashpartitioning(trip_id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_replaced_trips_are_written_in_one_pass(trips, network, spark, tmp_path):
     store = create_store(spark, str(tmp_path / "store"), trips, *network)
     correct_trips(store, trips.where("trip_id < 100").withColumn("withdrawn", F.lit(True)), *network)
