@@ -17,14 +17,14 @@ TOTALS = {"total_trips": "trips", "total_spent": "spent", "total_distance": "dis
 
 
 def rider_month_differences(recorded: DataFrame, actual: DataFrame) -> DataFrame:
-    """Rider-months of ``actual`` whose trips, spend or distance ``recorded`` lacks or has otherwise.
+    """Rider-months of ``actual`` whose trips, spend or distance ``recorded`` lacks or has otherwise, with their ``modes``.
 
     Rider-months that only ``recorded`` has are left alone: summaries may outlive their trips."""
     kept = recorded.select(*RIDER_MONTH_KEY, *(F.col(c).alias(f"recorded_{name}") for c, name in TOTALS.items()))
-    true = actual.select(*RIDER_MONTH_KEY, *(F.col(c).alias(f"actual_{name}") for c, name in TOTALS.items()))
+    true = actual.select(*RIDER_MONTH_KEY, *(F.col(c).alias(f"actual_{name}") for c, name in TOTALS.items()), "modes")
     same = [F.col(f"recorded_{name}").eqNullSafe(F.col(f"actual_{name}")) for name in TOTALS.values()]
     return true.join(kept, RIDER_MONTH_KEY, "left").where(~(same[0] & same[1] & same[2])).select(
-        *RIDER_MONTH_KEY, *(f"{side}_{name}" for side in ("recorded", "actual") for name in TOTALS.values())
+        *RIDER_MONTH_KEY, *(f"{side}_{name}" for side in ("recorded", "actual") for name in TOTALS.values()), "modes"
     )
 
 
@@ -40,22 +40,26 @@ def reconcile_rider_months(store: TripStore, routes: DataFrame, modes: DataFrame
     trips = store.read("trips")
     if since is not None:
         trips = trips.where(F.col("trip_date") >= F.lit(as_date(since).replace(day=1)))
-    totals, mode_counts = summaries.rider_month_deltas(trips, routes, modes)
+    # Dealt by rider-month, the trips' figures stay where they are for the comparison.
+    actual = summaries.rider_months_with_modes(trips, routes, modes, by_range=False)
     report = store.new_folder("reconciled")
-    rider_month_differences(store.read("rider_months"), totals).write.mode("errorifexists").parquet(report)
+    rider_month_differences(store.read("rider_months"), actual).write.mode("errorifexists").parquet(report)
     wrong = store.spark.read.parquet(report)
     months = [(r["year"], r["month"]) for r in wrong.select("year", "month").distinct().collect()]
     if not months:
-        return wrong
+        return wrong.drop("modes")
 
     keys = [month_key(*m) for m in months]
-    days = F.struct(F.year("trip_date").alias("year"), F.month("trip_date").alias("month"))
-    touched = trips.where(days.isin([F.struct(F.lit(y).alias("year"), F.lit(m).alias("month")) for y, m in months]))
-    true_totals, true_modes = (part.join(wrong.select(*RIDER_MONTH_KEY), RIDER_MONTH_KEY, "left_semi") for part in summaries.rider_month_deltas(touched, routes, modes))
-    repaired = {"rider_months": summaries.summaries_from_parts(true_totals, true_modes, now), "rider_month_modes": true_modes}
-    updates = {}
-    for name, rows in repaired.items():
-        kept = store.read_months(name, keys).join(wrong.select(*RIDER_MONTH_KEY), RIDER_MONTH_KEY, "left_anti")
-        updates[name] = store.write_months(name, kept.unionByName(rows.select(*kept.columns)))
-    store.commit(info={"job": "reconcile"}, month_updates=updates)
-    return wrong
+    missing = (
+        (F.col(f"actual_{name}") - F.coalesce(f"recorded_{name}", F.lit(0))).cast(wrong.schema[f"actual_{name}"].dataType).alias(c)
+        for c, name in TOTALS.items()
+    )
+    repaired = summaries.merged_rider_months(
+        store.read_months("rider_months", keys),
+        store.read_months("rider_month_modes", keys).join(wrong.select(*RIDER_MONTH_KEY), RIDER_MONTH_KEY, "left_anti"),
+        wrong.select(*RIDER_MONTH_KEY, *missing),
+        wrong.select(*RIDER_MONTH_KEY, F.inline("modes")),
+        now,
+    )
+    store.commit(info={"job": "reconcile"}, month_updates=store.write_rider_months(repaired))
+    return wrong.drop("modes")

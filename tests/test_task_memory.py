@@ -13,6 +13,7 @@ from farebox.operators import quality, reports, summaries
 from farebox.plans.corrections import correct_trips
 from farebox.plans.insert import stored_ids
 from farebox.plans.maintenance import create_store
+from farebox.plans.reconcile import reconcile_rider_months
 from farebox.sources.schemas import SCHEMAS, TRIPS
 from farebox.streaming.summaries import unseen_trips
 
@@ -83,6 +84,14 @@ def test_rider_months_and_modes_are_written_in_one_pass(trips, network, spark, t
     assert store.read("rider_month_modes").agg(F.sum("trips")).first()[0] == 1950 and written_together(store)
 
 
+def test_reconciling_writes_rider_months_in_one_pass(trips, network, spark, tmp_path):
+    store = create_store(spark, str(tmp_path / "store"), trips, *network)
+    store.begin()
+    store.commit({"rider_months": store.write_months("rider_months", store.read("rider_months").where("user_id > 10"))})
+    assert reconcile_rider_months(store, *network).count() == 11
+    assert store.read("rider_month_modes").agg(F.sum("trips")).first()[0] == 2000 and written_together(store)
+
+
 def test_route_hours_add_up_trips_where_copies_meet(trips, spark, tmp_path):
     trips.write.parquet(str(tmp_path / "trips"))
     found = summaries.route_hour_counts(spark.read.schema(TRIPS).parquet(str(tmp_path / "trips")))
