@@ -45,15 +45,14 @@ def append_and_merge(
         delta, delta_modes = summaries.deltas_from_parts(
             store.keep("rider_month_parts", summaries.rider_month_parts(appended, routes, modes))
         )
-        months, month_modes = summaries.merge_rider_months(
+        merged = summaries.merged_rider_months(
             store.read_months("rider_months", touched),
             store.read_months("rider_month_modes", touched),
             delta,
             delta_modes,
             now,
         )
-        month_updates["rider_months"] = store.write_months("rider_months", months)
-        month_updates["rider_month_modes"] = store.write_months("rider_month_modes", month_modes)
+        month_updates |= store.write_rider_months(merged)
     if ROUTES in keep:
         state, hours = summaries.merge_route_totals(
             store.read("route_state"), store.read("route_hours"), summaries.route_deltas(appended), now

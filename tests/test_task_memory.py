@@ -13,6 +13,7 @@ from farebox.operators import quality, reports, summaries
 from farebox.plans.corrections import correct_trips
 from farebox.plans.insert import stored_ids
 from farebox.plans.maintenance import create_store
+from farebox.plans.merge import append_and_merge
 from farebox.plans.reconcile import reconcile_rider_months
 from farebox.sources.schemas import SCHEMAS, TRIPS
 from farebox.streaming.summaries import unseen_trips
@@ -92,6 +93,14 @@ def test_reconciling_writes_rider_months_in_one_pass(trips, network, spark, tmp_
     assert store.read("rider_month_modes").agg(F.sum("trips")).first()[0] == 2000 and written_together(store)
 
 
+def test_new_trips_rewrite_rider_months_in_one_pass(trips, network, spark, tmp_path):
+    store = create_store(spark, str(tmp_path / "store"), trips.where("trip_id >= 100"), *network)
+    changes, count = append_and_merge(store, trips.where("trip_id < 100").distinct(), *network)
+    store.commit(**changes)
+    assert count == 100 and written_together(store)
+    assert store.read("rider_month_modes").agg(F.sum("trips")).first()[0] == 2000
+
+
 def test_route_hours_add_up_trips_where_copies_meet(trips, spark, tmp_path):
     trips.write.parquet(str(tmp_path / "trips"))
     found = summaries.route_hour_counts(spark.read.schema(TRIPS).parquet(str(tmp_path / "trips")))
