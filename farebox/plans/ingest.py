@@ -168,16 +168,17 @@ def ingest_feed(
     pending = feed.join(done, "batch_id", "left_anti")
     if pending.limit(1).count() == 0:
         return store.read("batches").select(*DECISION_COLUMNS)
-    work_dir(store.spark)
-    pending = pending.checkpoint()
+    pending = store.keep("pending_lines", pending)
     # New ids are mostly beyond the stored ones, so their range skips most files of the store.
     low, high = pending.select(feed_id(F.col("trip_id")).alias("_id")).agg(F.min("_id"), F.max("_id")).first()
     trips = store.read("trips").where(F.col("trip_id").between(low, high))
     tables = {**dimensions, "trip_feed": pending, "trips": trips}
     violations = feed_ops.feed_violations(tables)
-    violations = violations.unionByName(_same_ids(pending).select(*violations.columns)).distinct().checkpoint()
+    violations = store.keep("violations", violations.unionByName(_same_ids(pending).select(*violations.columns)).distinct())
     decisions, repeats = _decide(pending, violations)
-    decisions = decisions.checkpoint()
+    # Read back, decisions are known to be few, so lines are sorted out by them without a shuffle.
+    decided = [store.write("batches", decisions)]
+    decisions = store.read_written("batches", decided)
     accepted_ids = decisions.where("accepted").select("batch_id")
     accepted = pending.join(accepted_ids, "batch_id", "left_semi")
     new_trips = feed_ops.typed_feed_lines(accepted).drop(*LINE_KEY)
@@ -196,6 +197,6 @@ def ingest_feed(
     tables = dict(changes.get("tables", {}))
     tables["quarantine"] = store.paths("quarantine") + [store.write("quarantine", quarantined)]
     tables["accepted_lines"] = store.paths("accepted_lines") + [store.write("accepted_lines", _with_content(accepted))]
-    tables["batches"] = store.paths("batches") + [store.write("batches", decisions)]
+    tables["batches"] = store.paths("batches") + decided
     store.commit(tables, {"job": "ingest"}, month_updates=changes.get("month_updates"))
     return store.read("batches").select(*DECISION_COLUMNS)

@@ -173,7 +173,8 @@ class TripStore:
 
     def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], STORE_SCHEMAS[name])
+            # The limit tells Spark that there are no rows, so it shuffles nothing to join them.
+            return self.spark.createDataFrame([], STORE_SCHEMAS[name]).limit(0)
         return self.spark.read.schema(STORE_SCHEMAS[name]).parquet(*folders)
 
     def paths(self, name: str) -> list[str]:
@@ -193,9 +194,11 @@ class TripStore:
         """The committed content of table ``name`` (empty if it has none)."""
         return self._read_folders(name, self.paths(name))
 
-    def read_written(self, name: str, months: Mapping[str, list[str]]) -> DataFrame:
-        """Rows of monthly table ``name`` in folders that are written, but not yet committed."""
-        return self._read_folders(name, [f for k in sorted(months) for f in months[k]])
+    def read_written(self, name: str, written: Mapping[str, list[str]] | list[str]) -> DataFrame:
+        """Rows of table ``name`` in folders that are written, but not yet
+        committed; those of a monthly table are given by month."""
+        folders = [f for k in sorted(written) for f in written[k]] if isinstance(written, Mapping) else written
+        return self._read_folders(name, folders)
 
     def read_months(self, name: str, keys) -> DataFrame:
         """Only the given months of a monthly table; other months' files are not listed."""

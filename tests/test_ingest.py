@@ -14,6 +14,7 @@ from farebox.operators.feed import feed_violations, typed_feed_lines
 from farebox.operators.quality import feed_unique_violations
 from farebox.plans import ingest, maintenance
 from farebox.session import work_dir
+from farebox.sources.store import TripStore
 from farebox.sources.tables import read_tables
 
 from compare import duck, normalized
@@ -107,3 +108,33 @@ def test_one_trip_id_written_in_two_ways(spark, sf0001):
     decided = ingest.ingest_feed(store, feed, t.as_dict())
     assert [(r["bad_lines"], r["accepted"]) for r in decided.collect()] == [(2, False)]
     assert {tuple(r["rules"]) for r in store.read("quarantine").collect()} == {("unique:trip_id",)}
+
+
+@pytest.fixture(scope="module")
+def plans(spark, sf0001, tmp_path_factory) -> dict[str, str]:
+    """How Spark makes the rows of each table that an ingest into a new store writes."""
+    t = read_tables(spark, sf0001)
+    root = str(tmp_path_factory.mktemp("ingest") / "store")
+    store = maintenance.create_store(spark, root, t.trips, t.transit_routes, t.travel_modes)
+    found, write, keep = {}, store.write, store.keep
+
+    def noted(name, rows, then):
+        found[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return then(name, rows)
+
+    store.write = lambda name, rows: noted(name, rows, write)
+    store.keep = lambda name, rows: noted(name, rows, keep)
+    ingest.ingest_feed(store, t.trip_feed, {k: v for k, v in t.as_dict().items() if k not in ("trips", "trip_feed")})
+    return found
+
+
+def test_whole_lines_are_sorted_out_without_a_shuffle(plans):
+    assert "Exchange hashpartitioning" not in plans["accepted_lines"]
+    assert "Exchange hashpartitioning" not in plans["pending_lines"]
+
+
+def test_nothing_is_shuffled_to_join_an_empty_table(spark, tmp_path):
+    decided = TripStore(spark, str(tmp_path / "store")).read("batches").select("batch_id")
+    lines = spark.range(10).select(F.col("id").alias("batch_id"))
+    waiting = lines.join(decided, "batch_id", "left_anti")
+    assert waiting.count() == 10 and "Join" not in waiting._jdf.queryExecution().optimizedPlan().toString()
