@@ -54,9 +54,8 @@ def append_and_merge(
         )
         month_updates |= store.write_rider_months(merged)
     if ROUTES in keep:
-        state, hours = summaries.merge_route_totals(
-            store.read("route_state"), store.read("route_hours"), summaries.route_deltas(appended), now
-        )
+        delta_hours = store.keep("route_hour_parts", summaries.route_deltas(appended))
+        state, hours = summaries.merge_route_totals(store.read("route_state"), store.read("route_hours"), delta_hours, now)
         tables["route_state"] = [store.write("route_state", state)]
         tables["route_hours"] = [store.write("route_hours", hours)]
     return {"tables": tables, "month_updates": month_updates}, appended.count()

@@ -133,6 +133,11 @@ def test_whole_lines_are_sorted_out_without_a_shuffle(plans):
     assert "Exchange hashpartitioning" not in plans["pending_lines"]
 
 
+def test_new_trips_are_added_up_by_route_once(plans):
+    assert "start_time" in plans["route_hour_parts"]
+    assert "start_time" not in plans["route_hours"] + plans["route_state"]
+
+
 def test_nothing_is_shuffled_to_join_an_empty_table(spark, tmp_path):
     decided = TripStore(spark, str(tmp_path / "store")).read("batches").select("batch_id")
     lines = spark.range(10).select(F.col("id").alias("batch_id"))
